@@ -60,15 +60,24 @@ def mean_half_away(total, n, scale: int = 2, dtype: str = DEC52) -> Column:
     return F.when(n > 0, F.round(exact, scale).cast(dtype))
 
 
+def epoch_seconds(c) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp (fraction dropped).
+
+    Calendar arithmetic on the wall-clock fields, so the session time zone
+    (and its daylight-saving jumps) cannot change the result.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def whole_seconds_between(start, end) -> Column:
     """Whole epoch seconds of ``end`` minus whole epoch seconds of ``start``.
 
     Fractions are dropped before subtracting, so 00:00:00.9 to 00:00:01.1
     gives 1 (the convention of the platform's reports).
     """
-    start = F.col(start) if isinstance(start, str) else start
-    end = F.col(end) if isinstance(end, str) else end
-    return (F.unix_seconds(end.cast("timestamp")) - F.unix_seconds(start.cast("timestamp"))).cast("bigint")
+    return (epoch_seconds(end) - epoch_seconds(start)).cast("bigint")
 
 
 def certificate_code(cert_id) -> Column:

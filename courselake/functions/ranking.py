@@ -46,3 +46,12 @@ def top_n(df: DataFrame, order: list[Column | str], n: int, name: str = "rank")
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The row count is checked first (one small job); above the bound the
+    plain DataFrame is returned and the planner shuffles instead.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -110,8 +110,8 @@ def passed_courses(src, data_dir=None, threshold: float = PASS_MARK) -> DataFram
 
 def materials_frame(t) -> DataFrame:
     """One row per material with its module's course_id."""
-    m = t.modules.select("course_id", F.explode("materials").alias("m"))
-    return m.select("course_id", F.col("m.material_id").alias("material_id"), F.col("m.title").alias("title"),
+    m = t.modules.select("module_id", "course_id", F.explode("materials").alias("m"))
+    return m.select("module_id", "course_id", F.col("m.material_id").alias("material_id"), F.col("m.title").alias("title"),
                     F.col("m.material_type").alias("material_type"),
                     F.col("m.content_url").alias("content_url"), F.col("m.order_index").alias("order_index"),
                     F.col("m.created_at").alias("created_at"))
@@ -122,7 +122,7 @@ def accessible_materials(src, data_dir=None) -> DataFrame:
     t = as_tables(src, data_dir)
     courses = t.courses.select("course_id", F.col("title").alias("course_title"))
     pairs = access_pairs(t).join(courses, "course_id")
-    out = pairs.join(materials_frame(t).drop("order_index", "created_at"), "course_id")
+    out = pairs.join(materials_frame(t).drop("module_id", "order_index", "created_at"), "course_id")
     return conform(out, "student_id bigint, material_id bigint, course_id bigint, course_title string, "
                         "title string, material_type string, content_url string")
 
