@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.exprs import certificate_code, conform, in_values, is_value, key
 from courselake.operators.progress import access_pairs, materials_frame
-from courselake.sources.raw import as_tables
+from courselake.sources.raw import REPEAT_KEYS, as_tables
 
 # ---------------------------------------------------------------------------
 # nested entities
@@ -117,8 +117,14 @@ ID_COLUMN = {"users": "user_id", "categories": "category_id", "courses": "course
              "recommendations": "recommendation_id", "forum_posts": "post_id", "interaction_logs": "log_id"}
 
 
-def entity_frame(t, entity: str) -> DataFrame:
-    """The rows of one entity, nested ones unnested, exact repeats once."""
+def entity_frame(t, entity: str, once: bool = True) -> DataFrame:
+    """The rows of one entity, nested ones unnested.
+
+    With ``once`` exact repeated rows are dropped (a shuffle of the table).
+    Rules pass ``once=False``: a copy breaks the same rules as its original
+    with the same row id, so de-duplicating the few violation rows gives
+    the same result as de-duplicating the whole table first.
+    """
     if entity == "materials":
         return materials_frame(t)
     if entity == "questions":
@@ -127,12 +133,8 @@ def entity_frame(t, entity: str) -> DataFrame:
         return options_frame(t)
     if entity == "student_answers":
         return answers_frame(t)
-    if entity == "enrollments":
-        return t.enrollments
-    if entity == "grades":
-        return t.grades
-    if entity == "interaction_logs":
-        return t.logs
+    if once and entity in REPEAT_KEYS:
+        return t.once(entity)
     return t.raw(entity)
 
 
@@ -145,7 +147,7 @@ def rule_checks(src, data_dir=None) -> DataFrame:
     t = as_tables(src, data_dir)
     parts = []
     for entity, rules in _checks().items():
-        df = entity_frame(t, entity)
+        df = entity_frame(t, entity, once=False)
         failing = F.array(*[F.when(cond(), F.lit(rid)) for rid, cond in rules])
         hits = (df.select(F.col(ID_COLUMN[entity]).alias("row_id"), F.explode(failing).alias("rule_id"))
                 .filter(F.col("rule_id").isNotNull())
@@ -177,17 +179,19 @@ def rule_unique(src, data_dir=None) -> DataFrame:
     t = as_tables(src, data_dir)
     parts = []
     for rid, entity, cols in UNIQUE_RULES:
-        df = entity_frame(t, entity)
+        df = entity_frame(t, entity, once=False)
         keyed = df.select(F.col(ID_COLUMN[entity]).alias("row_id"),
                           *[(key(c) if text else F.col(c)).alias(f"_k{i}") for i, (c, text) in enumerate(cols)])
         knames = [f"_k{i}" for i in range(len(cols))]
         # Count per key with map-side partial aggregation; only keys seen twice go back to their rows.
-        dup_keys = keyed.groupBy(*knames).agg(F.count(F.lit(1)).alias("group_size")).filter("group_size > 1")
+        # copies share their row id, so distinct ids = distinct rows
+        dup_keys = (keyed.groupBy(*knames).agg(F.countDistinct("row_id").alias("group_size"))
+                    .filter("group_size > 1"))
         hits = keyed.join(dup_keys, [keyed[k].eqNullSafe(dup_keys[k]) for k in knames]).select(
             F.lit(rid).alias("rule_id"), F.lit(entity).alias("entity"), keyed["row_id"], "group_size")
         parts.append(hits)
-    return conform(reduce(DataFrame.unionByName, parts), "rule_id string, entity string, row_id bigint, "
-                                                         "group_size bigint")
+    return conform(reduce(DataFrame.unionByName, parts).distinct(),
+                   "rule_id string, entity string, row_id bigint, group_size bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -224,10 +228,10 @@ def rule_foreign_keys(src, data_dir=None) -> DataFrame:
     t = as_tables(src, data_dir)
     parts = []
     for rid, entity, col, target, tcol in FOREIGN_KEYS:
-        refs = (entity_frame(t, entity).select(F.col(ID_COLUMN[entity]).alias("row_id"),
+        refs = (entity_frame(t, entity, once=False).select(F.col(ID_COLUMN[entity]).alias("row_id"),
                                                F.col(col).alias("missing_value"))
                 .filter(F.col("missing_value").isNotNull()))
-        targets = entity_frame(t, target).select(F.col(tcol).alias("missing_value"))
+        targets = entity_frame(t, target, once=False).select(F.col(tcol).alias("missing_value"))
         missing = refs.join(targets, "missing_value", "left_anti")
         parts.append(missing.select(F.lit(rid).alias("rule_id"), F.lit(entity).alias("entity"), "row_id",
                                     "missing_value"))
@@ -263,7 +267,7 @@ def rule_not_null(src, data_dir=None) -> DataFrame:
         by_entity.setdefault(entity, []).append((rid, col, limit))
     parts = []
     for entity, rules in by_entity.items():
-        df = entity_frame(t, entity)
+        df = entity_frame(t, entity, once=False)
         # One pass per table: an array of (rule, length) for the columns over their limit.
         over = F.array(*[F.when(F.length(c) > limit, F.struct(F.lit(rid).alias("rule_id"),
                                                               F.length(c).alias("length")))
@@ -295,18 +299,18 @@ def rule_course_owner(src, data_dir=None) -> DataFrame:
 def rule_enroll_student(src, data_dir=None) -> DataFrame:
     """Enrollments held by an existing user who is not a Student."""
     t = as_tables(src, data_dir)
-    out = (t.enrollments.select("enrollment_id", "student_id", "course_id").join(_roles(t, "student_id"),
-                                                                                 "student_id")
-           .filter(~is_value("role", "Student")))
+    out = (t.enrollments_all.select("enrollment_id", "student_id", "course_id").join(_roles(t, "student_id"),
+                                                                                     "student_id")
+           .filter(~is_value("role", "Student")).distinct())
     return conform(out, "enrollment_id bigint, student_id bigint, course_id bigint, role string")
 
 
 def rule_enroll_published(src, data_dir=None) -> DataFrame:
     """Enrollments in existing courses that are not Published."""
     t = as_tables(src, data_dir)
-    out = (t.enrollments.select("enrollment_id", "student_id", "course_id")
+    out = (t.enrollments_all.select("enrollment_id", "student_id", "course_id")
            .join(t.courses.select("course_id", F.col("status").alias("course_status")), "course_id")
-           .filter(~is_value("course_status", "Published")))
+           .filter(~is_value("course_status", "Published")).distinct())
     return conform(out, "enrollment_id bigint, student_id bigint, course_id bigint, course_status string")
 
 
@@ -371,18 +375,18 @@ def rule_keep_module(src, data_dir=None) -> DataFrame:
 def rule_grader_role(src, data_dir=None) -> DataFrame:
     """Grades given by an existing user who is neither Instructor nor Admin."""
     t = as_tables(src, data_dir)
-    out = (t.grades.select("grade_id", "submission_id", "graded_by").join(_roles(t, "graded_by"), "graded_by")
-           .filter(~in_values("role", ("Instructor", "Admin"))))
+    out = (t.grades_all.select("grade_id", "submission_id", "graded_by").join(_roles(t, "graded_by"), "graded_by")
+           .filter(~in_values("role", ("Instructor", "Admin"))).distinct())
     return conform(out, "grade_id bigint, submission_id bigint, graded_by bigint, role string")
 
 
 def rule_score_max(src, data_dir=None) -> DataFrame:
     """Grades above the maximum score of the graded assignment."""
     t = as_tables(src, data_dir)
-    out = (t.grades.select("grade_id", "submission_id", "score")
+    out = (t.grades_all.select("grade_id", "submission_id", "score")
            .join(t.submissions.select("submission_id", "assignment_id"), "submission_id")
            .join(t.assignments.select("assignment_id", "max_score"), "assignment_id")
-           .filter(F.col("score") > F.col("max_score")))
+           .filter(F.col("score") > F.col("max_score")).distinct())
     return conform(out, "grade_id bigint, submission_id bigint, assignment_id bigint, score decimal(5,2), "
                         "max_score decimal(5,2)")
 

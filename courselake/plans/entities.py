@@ -18,7 +18,7 @@ from courselake.functions.exprs import conform
 from courselake.operators.forum import threads_frame
 from courselake.operators.progress import materials_frame
 from courselake.operators.rules import all_rule_ids, answers_frame, options_frame, questions_frame, violations
-from courselake.session import run_dir
+from courselake.session import run_concurrently, run_dir
 from courselake.sources.raw import RAW_TABLES, REPEAT_KEYS, Tables, as_tables
 
 ENTITIES = ("users", "categories", "courses", "modules", "materials", "enrollments", "assignments", "questions",
@@ -62,8 +62,8 @@ def write_entities(spark, data_dir: str, out_dir: str) -> DataFrame:
     for name in RAW_TABLES:
         t.raw(name)  # footer check of every raw file before anything is written
     frames = entity_frames(t)
-    for name in ENTITIES:
-        frames[name].write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    run_concurrently([lambda name=name: frames[name].write.mode("overwrite").parquet(os.path.join(out_dir, name))
+                      for name in ENTITIES])
     counts = [spark.read.parquet(os.path.join(out_dir, name)).groupBy().count()
               .select(F.lit(name).alias("entity"), F.col("count").alias("rows")) for name in ENTITIES]
     return reduce(DataFrame.unionByName, counts)

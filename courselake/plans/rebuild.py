@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators import catalog, forum, progress, reports, usage
 from courselake.plans import entities, jobs, store
-from courselake.session import run_dir
+from courselake.session import run_concurrently, run_dir
 from courselake.sources.raw import Tables
 
 REPORTS = {
@@ -93,9 +93,14 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   cert_mark))
 
     rep = os.path.join(out_dir, "reports")
-    for name, fn in REPORTS.items():
-        path = os.path.join(rep, name)
-        step(name, path, lambda fn=fn, path=path: fn(current()).write.mode("overwrite").parquet(path))
+    state = current()
+    pending = {name: fn for name, fn in REPORTS.items() if not _done(spark, os.path.join(rep, name))}
+    run_concurrently([lambda fn=fn, name=name: fn(state).write.mode("overwrite").parquet(os.path.join(rep, name))
+                      for name, fn in pending.items()])
+    for name in REPORTS:
+        step(name, os.path.join(rep, name), lambda: None)
+        if name in pending:
+            log[-1] = (name, "ran", log[-1][2])
 
     return spark.createDataFrame(log, "step string, status string, rows bigint").select(
         "step", "status", F.col("rows").cast("bigint"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +60,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of a job."""
     path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def run_concurrently(actions, workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads.
+
+    Each action is its own Spark job; submitting several at once lets the
+    scheduler fill executors that one small job would leave idle. Results
+    are returned in order; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

@@ -5,9 +5,9 @@
   a side table; repeated log ids are dropped within the watermark (copies
   arrive together). Each output is a file sink, whose commit log makes it
   exactly-once across stops and restarts.
-* :func:`stream_daily_usage` aggregates on-time rows per event day with a
-  one-hour watermark; distinct users and sessions are HyperLogLog
-  estimates (exact distinct counts would need unbounded state).
+* :func:`stream_daily_usage` aggregates on-time rows per (event day, user,
+  session) with a one-hour watermark; the day's distinct users and
+  sessions are counted from those keys, with state bounded by the watermark.
 """
 
 from __future__ import annotations
@@ -34,8 +34,15 @@ def _instant(c: str) -> F.Column:
 
 
 def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> None:
-    """Run the ingest until the feed is drained (available-now), resuming from ``out_dir``'s checkpoints."""
+                max_files_per_trigger: int | None = None, date_spread: int | None = 4) -> None:
+    """Run the ingest until the feed is drained (available-now), resuming from ``out_dir``'s checkpoints.
+
+    ``date_spread``: on-time rows are hash-spread over this many writers per
+    event date before the partitioned write, so a micro-batch spanning many
+    dates (a backfill) writes a few files per date instead of one per task
+    and date. ``None`` keeps the dedupe partitioning (a live feed whose
+    micro-batches hold one or two dates).
+    """
     require_utc(spark)
     feed = (read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
             .withColumn("_arrived", _instant("received_at"))
@@ -43,7 +50,10 @@ def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str |
             .dropDuplicatesWithinWatermark(["log_id"])
             .drop("_arrived")
             .withColumn("event_date", F.to_date("created_at")))
-    on_time = (feed.filter(~_is_late(feed)).writeStream.format("parquet").partitionBy("event_date")
+    rows = feed.filter(~_is_late(feed))
+    if date_spread:
+        rows = rows.repartition("event_date", F.pmod(F.xxhash64("log_id"), F.lit(date_spread)))
+    on_time = (rows.writeStream.format("parquet").partitionBy("event_date")
                .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "logs"))
                .trigger(availableNow=True).start(os.path.join(out_dir, "logs")))
     run_to_end(on_time)
@@ -74,37 +84,50 @@ def log_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_daily_usage(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> None:
-    """Per-day usage in update mode; each micro-batch's updated days go to ``out_dir/daily/batch_id=N``."""
+    """Per-day usage state, kept per (day, user, session), in update mode.
+
+    The streaming state holds one row per (event day, user, session) with
+    its action count and duration; the one-hour watermark evicts the rows
+    of a day once the day has closed, so the state never holds more than a
+    day or two. Each micro-batch's updated rows go to
+    ``out_dir/sessions/batch_id=N``; :func:`daily_usage_result` folds them
+    into one row per day, counting users and sessions from the keys.
+    """
     require_utc(spark)
     feed = read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
     on_time = (feed.filter(~_is_late(feed))
                .withColumn("_event", _instant("created_at"))
                .withWatermark("_event", LATENESS)
                .dropDuplicatesWithinWatermark(["log_id"]))
-    daily = (on_time.groupBy(F.window("_event", "1 day").alias("w"))
-             .agg(F.count(F.lit(1)).alias("actions"),
-                  F.sum(F.coalesce(F.col("duration_sec").cast("bigint"), F.lit(0))).alias("total_duration_sec"),
-                  F.approx_count_distinct("user_id", 0.01).alias("approx_active_users"),
-                  F.approx_count_distinct("session_id", 0.01).alias("approx_sessions"))
-             .select(F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-                     .alias("event_date"), "actions", "total_duration_sec",
-                     "approx_active_users", "approx_sessions"))
-    q = (daily.writeStream.outputMode("update")
-         .foreachBatch(batch_writer(os.path.join(out_dir, "daily")))
+    per_session = (on_time.groupBy(F.window("_event", "1 day").alias("w"), "user_id", "session_id")
+                   .agg(F.count(F.lit(1)).alias("actions"),
+                        F.sum(F.coalesce(F.col("duration_sec").cast("bigint"), F.lit(0))).alias("duration"))
+                   .select(F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
+                           .alias("event_date"), "user_id", "session_id", "actions", "duration"))
+    q = (per_session.writeStream.outputMode("update")
+         .foreachBatch(batch_writer(os.path.join(out_dir, "sessions")))
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "daily"))
          .trigger(availableNow=True).start())
     run_to_end(q)
 
 
 def daily_usage_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last emitted row of every day."""
-    rows = spark.read.parquet(os.path.join(out_dir, "daily"))
-    last = (rows.groupBy("event_date")
-            .agg(F.max(F.struct("batch_id", "actions", "total_duration_sec", "approx_active_users",
-                                "approx_sessions")).alias("r"))
-            .select("event_date", "r.*"))
-    return conform(last, "event_date date, actions bigint, total_duration_sec bigint, approx_active_users bigint, "
-                         "approx_sessions bigint")
+    """One row per day from the latest emitted row of each (day, user, session).
+
+    The user and session columns are distinct counts of the state keys.
+    They are exact here; they keep the ``approx_`` names of the published
+    feed, whose consumers must only rely on them within 5 %.
+    """
+    rows = spark.read.parquet(os.path.join(out_dir, "sessions"))
+    latest = (rows.groupBy("event_date", "user_id", "session_id")
+              .agg(F.max(F.struct("batch_id", "actions", "duration")).alias("r"))
+              .select("event_date", "user_id", "session_id", "r.actions", "r.duration"))
+    daily = (latest.groupBy("event_date")
+             .agg(F.sum("actions").alias("actions"), F.sum("duration").alias("total_duration_sec"),
+                  F.countDistinct("user_id").alias("approx_active_users"),
+                  F.countDistinct("session_id").alias("approx_sessions")))
+    return conform(daily, "event_date date, actions bigint, total_duration_sec bigint, approx_active_users bigint, "
+                          "approx_sessions bigint")
 
 
 def daily_usage_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
