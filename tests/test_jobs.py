@@ -98,3 +98,19 @@ def test_submit_batch_attempts_continue_stored_numbers(spark, sf001):
     stored = Tables(spark, sf001).submissions.groupBy("assignment_id", "student_id").agg(F.max("attempt").alias("m"))
     bad = rows.join(stored, ["assignment_id", "student_id"]).filter("attempt <= m")
     assert bad.count() == 0
+
+
+def test_maintenance_operators(spark):
+    from pyspark.sql import functions as F
+    from courselake.plans.maintenance import insert_missing, update_first, update_where, upsert
+    target = spark.createDataFrame([(1, "a", 0), (2, "b", 0), (3, "c", 0)], "k long, v string, n int")
+    new = spark.createDataFrame([(3, "x", 9), (4, "y", 9)], "k long, v string, n int")
+    assert sorted(tuple(r) for r in insert_missing(target, new, ["k"]).collect()) == [
+        (1, "a", 0), (2, "b", 0), (3, "c", 0), (4, "y", 9)]
+    assert sorted(tuple(r) for r in upsert(target, new, ["k"]).collect()) == [
+        (1, "a", 0), (2, "b", 0), (3, "x", 9), (4, "y", 9)]
+    matches = spark.createDataFrame([(2,), (2,), (3,)], "k long")  # key 2 matched twice
+    upd = update_where(target, matches, ["k"], {"n": F.lit(5)}, when=F.col("v") != "c")
+    assert sorted(tuple(r) for r in upd.collect()) == [(1, "a", 0), (2, "b", 5), (3, "c", 0)]
+    first = update_first(target, F.col("n") == 0, [F.desc("k")], 2, {"v": F.lit("z")})
+    assert sorted(tuple(r) for r in first.collect()) == [(1, "a", 0), (2, "z", 0), (3, "z", 0)]
