@@ -64,9 +64,9 @@ def write_entities(spark, data_dir: str, out_dir: str) -> DataFrame:
     frames = entity_frames(t)
     run_concurrently([lambda name=name: frames[name].write.mode("overwrite").parquet(os.path.join(out_dir, name))
                       for name in ENTITIES])
-    counts = [spark.read.parquet(os.path.join(out_dir, name)).groupBy().count()
-              .select(F.lit(name).alias("entity"), F.col("count").alias("rows")) for name in ENTITIES]
-    return reduce(DataFrame.unionByName, counts)
+    counts = run_concurrently([lambda name=name: spark.read.parquet(os.path.join(out_dir, name)).count()
+                               for name in ENTITIES], workers=8)
+    return spark.createDataFrame(list(zip(ENTITIES, counts)), "entity string, rows bigint")
 
 
 def load_entities(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courselake.operators import catalog, forum, progress, reports, usage
 from courselake.plans import entities, jobs, store
@@ -48,31 +47,26 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     status is 'ran' or 'skipped' (already finished in ``out_dir``).
     ``fail_at`` names a step to fail on purpose, to exercise resuming.
+    Loading, validation and the grading chain (auto-grade, certificates,
+    reports) do not depend on each other and run concurrently.
     """
     out_dir = out_dir or run_dir(spark, "rebuild")
-    log: list[tuple[str, str, int]] = []
+    status: dict[str, str] = {}
 
-    def step(name: str, path: str, action, count_path: str | None = None):
+    def step(name: str, path: str, action) -> None:
         if _done(spark, path):
-            status = "skipped"
-        else:
-            if fail_at == name:
-                raise RuntimeError(f"step {name} stopped on request")
-            action()
-            status = "ran"
-        rows = spark.read.parquet(count_path or path).count()
-        log.append((name, status, rows))
+            status[name] = "skipped"
+            return
+        if fail_at == name:
+            raise RuntimeError(f"step {name} stopped on request")
+        action()
+        status[name] = "ran"
 
     ent = os.path.join(out_dir, "entities")
-    step("load_entities", os.path.join(ent, "certificates"),
-         lambda: entities.load_entities(spark, data_dir, ent).collect(), os.path.join(ent, "users"))
-
     val = os.path.join(out_dir, "validation")
-    step("validate_entities", os.path.join(val, "summary"),
-         lambda: entities.validate_entities(spark, data_dir, val).collect())
-
     snap = os.path.join(out_dir, "published")
     marks = os.path.join(out_dir, "marks")
+    rep = os.path.join(out_dir, "reports")
     raw = Tables(spark, data_dir)
 
     def current() -> Tables:
@@ -83,24 +77,37 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         fn()
         spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(mark)
 
-    graded_mark = os.path.join(marks, "autograde")
-    step("autograde_quizzes", graded_mark,
-         lambda: publish_and_mark(lambda: jobs.publish_autograde(current(), root=snap, as_of=as_of), graded_mark))
-
-    cert_mark = os.path.join(marks, "certificates")
-    step("issue_certificates", cert_mark,
-         lambda: publish_and_mark(lambda: jobs.publish_certificates(current(), root=snap, as_of=as_of),
-                                  cert_mark))
-
-    rep = os.path.join(out_dir, "reports")
-    state = current()
-    pending = {name: fn for name, fn in REPORTS.items() if not _done(spark, os.path.join(rep, name))}
-    run_concurrently([lambda fn=fn, name=name: fn(state).write.mode("overwrite").parquet(os.path.join(rep, name))
-                      for name, fn in pending.items()])
-    for name in REPORTS:
-        step(name, os.path.join(rep, name), lambda: None)
-        if name in pending:
-            log[-1] = (name, "ran", log[-1][2])
-
-    return spark.createDataFrame(log, "step string, status string, rows bigint").select(
-        "step", "status", F.col("rows").cast("bigint"))
+    def load():
+        step("load_entities", os.path.join(ent, "certificates"),
+             lambda: entities.load_entities(spark, data_dir, ent).collect())
+
+    def validate():
+        step("validate_entities", os.path.join(val, "summary"),
+             lambda: entities.validate_entities(spark, data_dir, val).collect())
+
+    def grading_chain():
+        graded = os.path.join(marks, "autograde")
+        step("autograde_quizzes", graded,
+             lambda: publish_and_mark(lambda: jobs.publish_autograde(current(), root=snap, as_of=as_of), graded))
+        certified = os.path.join(marks, "certificates")
+        step("issue_certificates", certified,
+             lambda: publish_and_mark(lambda: jobs.publish_certificates(current(), root=snap, as_of=as_of),
+                                      certified))
+        state = current()
+        run_concurrently([lambda name=name, fn=fn: step(
+            name, os.path.join(rep, name),
+            lambda: fn(state).write.mode("overwrite").parquet(os.path.join(rep, name)))
+            for name, fn in REPORTS.items()])
+
+    run_concurrently([load, validate, grading_chain], workers=3)
+
+    paths = {"load_entities": os.path.join(ent, "users"), "validate_entities": os.path.join(val, "summary"),
+             "autograde_quizzes": os.path.join(snap, f"v={store.current_versions(spark, snap)['grades']}",
+                                               "grades"),
+             "issue_certificates": os.path.join(snap, f"v={store.current_versions(spark, snap)['certificates']}",
+                                                "certificates")}
+    paths.update({name: os.path.join(rep, name) for name in REPORTS})
+    order = ["load_entities", "validate_entities", "autograde_quizzes", "issue_certificates", *REPORTS]
+    counts = run_concurrently([lambda p=paths[n]: spark.read.parquet(p).count() for n in order], workers=8)
+    log = [(n, status[n], c) for n, c in zip(order, counts)]
+    return spark.createDataFrame(log, "step string, status string, rows bigint")

@@ -56,10 +56,11 @@ def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str |
     on_time = (rows.writeStream.format("parquet").partitionBy("event_date")
                .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "logs"))
                .trigger(availableNow=True).start(os.path.join(out_dir, "logs")))
-    run_to_end(on_time)
     late = (feed.filter(_is_late(feed)).drop("event_date").writeStream.format("parquet")
             .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "late"))
             .trigger(availableNow=True).start(os.path.join(out_dir, "late_logs")))
+    # The two sinks run side by side, each with its own progress.
+    run_to_end(on_time)
     run_to_end(late)
 
 
