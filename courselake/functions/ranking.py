@@ -23,21 +23,35 @@ def global_position(df: DataFrame, order: list[Column | str], name: str = "posit
     """Add ``name`` = 1-based position of each row in ``order``.
 
     ``order`` must make rows unique (end it with a key) so positions have
-    no ties. Sort directions in ``order`` are honoured.
+    no ties. Sort directions in ``order`` are honoured. One range-partition
+    shuffle; inside each partition rows are sorted and numbered with
+    ``monotonically_increasing_id`` (partition index in the high bits, row
+    index in the low 33), and shifted by the row count of the earlier
+    partitions.
     """
     n = partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
+    numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_part", F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id()
+                            - F.shiftleft(F.col("_part").cast("long"), 33) + 1))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # At most n rows: one per partition, so this window and broadcast are bounded.
     offsets = sizes.select(
         "_part",
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    out = local.join(F.broadcast(offsets), "_part")
+    out = numbered.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop("_part", "_local", "_offset")
 
 
+def next_ids(df: DataFrame, order: list[Column | str], existing: DataFrame, id_col: str,
+             name: str | None = None) -> DataFrame:
+    """Add new ids = largest ``id_col`` of ``existing`` + position of the row in ``order``."""
+    base = existing.agg(F.max(id_col)).first()[0] or 0
+    name = name or id_col
+    return global_position(df, order, "_n").withColumn(name, (F.lit(base) + F.col("_n")).cast("bigint")).drop("_n")
+
+
 def top_n(df: DataFrame, order: list[Column | str], n: int, name: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with ``name`` = 1..n.
 

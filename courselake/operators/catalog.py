@@ -8,6 +8,8 @@ many enrollments and many modules never multiplies them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,17 +203,27 @@ def users_by_role(src, data_dir=None) -> DataFrame:
 
 
 def admin_overview(src, data_dir=None) -> DataFrame:
-    """One row of platform counts."""
+    """One row of platform counts.
+
+    Each table gives its counts as (name, value) rows from one aggregate;
+    the rows are pivoted into the single overview row.
+    """
     t = as_tables(src, data_dir)
-    users = t.users.agg(count_if(is_value("role", "Student")).alias("students"),
-                        count_if(is_value("role", "Instructor")).alias("instructors"),
-                        count_if(is_value("role", "Admin")).alias("admins"))
-    courses = t.courses.agg(F.count(F.lit(1)).alias("courses"),
-                            count_if(is_value("status", "Published")).alias("published"))
-    enrollments = t.enrollments.agg(F.count(F.lit(1)).alias("enrollments"))
-    submissions = t.submissions.agg(F.count(F.lit(1)).alias("submissions"))
-    certificates = t.certificates.agg(F.count(F.lit(1)).alias("certificates"))
-    # Each side is a one-row global aggregate, so these joins pair single rows.
-    out = users.crossJoin(courses).crossJoin(enrollments).crossJoin(submissions).crossJoin(certificates)
-    return conform(out.fillna(0), "students bigint, instructors bigint, admins bigint, courses bigint, "
-                                  "published bigint, enrollments bigint, submissions bigint, certificates bigint")
+
+    def long_form(df: DataFrame, **counts) -> DataFrame:
+        agg = df.agg(*[c.alias(k) for k, c in counts.items()])
+        pairs = F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).cast("bigint").alias("v")) for k in counts])
+        return agg.select(F.inline(pairs))
+
+    parts = [
+        long_form(t.users, students=count_if(is_value("role", "Student")),
+                  instructors=count_if(is_value("role", "Instructor")), admins=count_if(is_value("role", "Admin"))),
+        long_form(t.courses, courses=F.count(F.lit(1)), published=count_if(is_value("status", "Published"))),
+        long_form(t.enrollments, enrollments=F.count(F.lit(1))),
+        long_form(t.submissions, submissions=F.count(F.lit(1))),
+        long_form(t.certificates, certificates=F.count(F.lit(1))),
+    ]
+    names = ["students", "instructors", "admins", "courses", "published", "enrollments", "submissions",
+             "certificates"]
+    out = reduce(DataFrame.unionByName, parts).groupBy().pivot("k", names).agg(F.first("v"))
+    return conform(out.fillna(0), ", ".join(f"{n} bigint" for n in names))

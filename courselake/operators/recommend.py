@@ -69,13 +69,12 @@ def recommend_courses(src, data_dir=None, top_n: int = 5) -> DataFrame:
 def publish_recommendations(src, data_dir=None, root: str = None, top_n: int = 5,
                             as_of: str = "2026-07-01 00:00:00") -> str:
     """Append the recommendations with status Shown and the standard reason."""
-    from courselake.functions.ranking import global_position
+    from courselake.functions.ranking import next_ids
     from courselake.plans import store
     t = as_tables(src, data_dir)
     recs = recommendation_frame(t, top_n)
-    base = t.recommendations.agg(F.coalesce(F.max("recommendation_id"), F.lit(0)).alias("_base"))
-    new_rows = (global_position(recs, ["student_id", "rank"], "_n").crossJoin(base)
-                .select((F.col("_base") + F.col("_n")).alias("recommendation_id"), "student_id", "course_id",
+    new_rows = (next_ids(recs, ["student_id", "rank"], t.recommendations, "recommendation_id")
+                .select("recommendation_id", "student_id", "course_id",
                         F.lit(REASON).alias("reason"), "score", F.lit("Shown").alias("status"),
                         F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
     return store.publish(t.spark, root, {"recommendations": t.recommendations.unionByName(new_rows)})
