@@ -59,13 +59,13 @@ def write_entities(spark, data_dir: str, out_dir: str) -> DataFrame:
     from the written files' metadata.
     """
     t = Tables(spark, data_dir, check=True)
-    for name in RAW_TABLES:
-        t.raw(name)  # footer check of every raw file before anything is written
+    # footer check of every raw file before anything is written
+    run_concurrently([lambda name=name: t.raw(name) for name in RAW_TABLES], workers=8)
     frames = entity_frames(t)
     run_concurrently([lambda name=name: frames[name].write.mode("overwrite").parquet(os.path.join(out_dir, name))
                       for name in ENTITIES])
     counts = run_concurrently([lambda name=name: spark.read.parquet(os.path.join(out_dir, name)).count()
-                               for name in ENTITIES], workers=8)
+                               for name in ENTITIES])
     return spark.createDataFrame(list(zip(ENTITIES, counts)), "entity string, rows bigint")
 
 
