@@ -154,7 +154,7 @@ def course_outline(src, data_dir=None) -> DataFrame:
 
 def enrollment_counts(t) -> DataFrame:
     """(course_id, enrollments, completed) over enrollments rows, repeats once."""
-    return (t.enrollments.groupBy("course_id")
+    return (t.once("enrollments", "enrollment_id", "course_id", "status").groupBy("course_id")
             .agg(F.count(F.lit(1)).alias("enrollments"), count_if(is_value("status", "Completed")).alias("completed")))
 
 
@@ -219,7 +219,7 @@ def admin_overview(src, data_dir=None) -> DataFrame:
         long_form(t.users, students=count_if(is_value("role", "Student")),
                   instructors=count_if(is_value("role", "Instructor")), admins=count_if(is_value("role", "Admin"))),
         long_form(t.courses, courses=F.count(F.lit(1)), published=count_if(is_value("status", "Published"))),
-        long_form(t.enrollments, enrollments=F.count(F.lit(1))),
+        long_form(t.once("enrollments", "enrollment_id"), enrollments=F.count(F.lit(1))),
         long_form(t.submissions, submissions=F.count(F.lit(1))),
         long_form(t.certificates, certificates=F.count(F.lit(1))),
     ]

@@ -130,7 +130,8 @@ def accessible_materials(src, data_dir=None) -> DataFrame:
 def student_dashboard(src, data_dir=None) -> DataFrame:
     """Per enrollment: course, status, progress, final grade, passed."""
     t = as_tables(src, data_dir)
-    enr = (t.enrollments.select("enrollment_id", "student_id", "course_id", F.col("status").alias("enroll_status"))
+    enr = (t.once("enrollments", "enrollment_id", "student_id", "course_id", "status")
+           .withColumnRenamed("status", "enroll_status")
            .join(t.courses.select("course_id", "course_code", F.col("title").alias("course_title")), "course_id"))
     pairs = enr.select("student_id", "course_id").distinct()
     prog = progress_frame(t, pairs).select("student_id", "course_id", "progress_pct")
@@ -198,7 +199,7 @@ def gradebook(src, data_dir=None) -> DataFrame:
     """Every submission with course, student, assignment and any grades."""
     t = as_tables(src, data_dir)
     graders = t.users.select(F.col("user_id").alias("graded_by"), F.col("full_name").alias("graded_by_name"))
-    grades = t.grades.select("grade_id", "submission_id", "score", "feedback", "graded_at", "graded_by")
+    grades = t.once("grades", "grade_id", "submission_id", "score", "feedback", "graded_at", "graded_by")
     out = (_submission_context(t).join(grades, "submission_id", "left").join(graders, "graded_by", "left")
            .withColumnRenamed("status", "submission_status"))
     return conform(out, "course_id bigint, course_title string, student_id bigint, student_name string, "
@@ -212,7 +213,7 @@ def gradable_rows(t, instructor_id: int | None = None) -> DataFrame:
     ctx = _submission_context(t)
     if instructor_id is not None:
         ctx = ctx.filter(F.col("instructor_id") == F.lit(instructor_id))
-    grades = t.grades.select("grade_id", "submission_id", "score", "feedback")
+    grades = t.once("grades", "grade_id", "submission_id", "score", "feedback")
     return ctx.join(grades, "submission_id", "left")
 
 
@@ -238,7 +239,7 @@ def pending_by_instructor(src, data_dir=None) -> DataFrame:
 def student_course_list(src, data_dir=None) -> DataFrame:
     """Every enrollment with the student's name and the course title."""
     t = as_tables(src, data_dir)
-    out = (t.enrollments.select("enrollment_id", "student_id", "course_id", "status")
+    out = (t.once("enrollments", "enrollment_id", "student_id", "course_id", "status")
            .join(t.users.select(F.col("user_id").alias("student_id"), F.col("full_name").alias("student_name")),
                  "student_id")
            .join(t.courses.select("course_id", F.col("title").alias("course_title")), "course_id"))

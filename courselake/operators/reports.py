@@ -25,11 +25,11 @@ def _names(t, id_col: str, name_col: str) -> DataFrame:
 def report_student_performance(src, data_dir=None) -> DataFrame:
     """Per (student, course, enrollment status): assignments, grades, average score, progress."""
     t = as_tables(src, data_dir)
-    groups = (t.enrollments.select("student_id", "course_id", F.col("status").alias("enroll_status")).distinct()
+    groups = (t.enrollments_all.select("student_id", "course_id", F.col("status").alias("enroll_status")).distinct()
               .join(_names(t, "student_id", "student_name"), "student_id")
               .join(t.courses.select("course_id", F.col("title").alias("course_title")), "course_id"))
     pairs = groups.select("student_id", "course_id").distinct()
-    graded = (t.grades.select("grade_id", "submission_id", "score")
+    graded = (t.once("grades", "grade_id", "submission_id", "score")
               .join(t.submissions.select("submission_id", "assignment_id", "student_id"), "submission_id")
               .join(t.assignments.select("assignment_id", "course_id"), "assignment_id")
               .groupBy("student_id", "course_id")
@@ -45,7 +45,7 @@ def report_student_performance(src, data_dir=None) -> DataFrame:
 
 
 def _enrollment_status_counts(t) -> DataFrame:
-    return (t.enrollments.groupBy("course_id")
+    return (t.once("enrollments", "enrollment_id", "course_id", "status").groupBy("course_id")
             .agg(F.count(F.lit(1)).alias("total_enrollments"),
                  count_if(is_value("status", "Completed")).alias("completed"),
                  count_if(is_value("status", "Dropped")).alias("dropped")))
@@ -72,8 +72,9 @@ def report_instructor_activity(src, data_dir=None) -> DataFrame:
     courses = t.courses.select("course_id", "instructor_id")
     assignments = t.assignments.select("assignment_id", "course_id")
     per_course_assign = assignments.groupBy("course_id").agg(F.count(F.lit(1)).alias("n_assign"))
-    enroll_rows = t.enrollments.groupBy("course_id").agg(F.count(F.lit(1)).alias("n_enroll"))
-    grade_sums = (t.grades.select("submission_id", "score")
+    enroll_rows = (t.once("enrollments", "enrollment_id", "course_id").groupBy("course_id")
+                   .agg(F.count(F.lit(1)).alias("n_enroll")))
+    grade_sums = (t.once("grades", "grade_id", "submission_id", "score")
                   .join(t.submissions.select("submission_id", "assignment_id"), "submission_id")
                   .join(assignments, "assignment_id")
                   .groupBy("course_id").agg(F.sum("score").alias("g_sum"), F.count(F.lit(1)).alias("g_cnt")))
@@ -117,7 +118,8 @@ def report_assignment_submission(src, data_dir=None) -> DataFrame:
 def report_usage_daily(src, data_dir=None) -> DataFrame:
     """Per event date: active users, sessions, actions, total and mean duration (null as 0)."""
     t = as_tables(src, data_dir)
-    logs = t.logs.select(F.to_date("created_at").alias("event_date"), "user_id", "session_id", "duration_sec")
+    logs = (t.once("interaction_logs", "log_id", "created_at", "user_id", "session_id", "duration_sec")
+            .select(F.to_date("created_at").alias("event_date"), "user_id", "session_id", "duration_sec"))
     out = (logs.groupBy("event_date")
            .agg(F.countDistinct("user_id").alias("active_users"),
                 F.countDistinct("session_id").alias("sessions"),
@@ -133,7 +135,8 @@ def report_usage_sessions(src, data_dir=None) -> DataFrame:
     """Per (session id, user name): start, end, whole-second length."""
     t = as_tables(src, data_dir)
     # Bounds per (session, user) first: the user join then sees one row per pair, not per action.
-    bounds = (t.logs.groupBy("session_id", "user_id")
+    # min and max ignore repeats, so the raw log needs no de-duplication here
+    bounds = (t.logs_all.groupBy("session_id", "user_id")
               .agg(F.min("created_at").alias("s"), F.max("created_at").alias("e")))
     out = (bounds.join(_names(t, "user_id", "user_name"), "user_id", "left")
            .groupBy("session_id", "user_name")
@@ -196,7 +199,8 @@ def ontime_by_assignment_title(src, data_dir=None) -> DataFrame:
 def popular_titles_having(src, data_dir=None, min_exclusive: int = 3) -> DataFrame:
     """Course titles with more than ``min_exclusive`` enrollments in total."""
     t = as_tables(src, data_dir)
-    per_course = t.enrollments.groupBy("course_id").agg(F.count(F.lit(1)).alias("n"))
+    per_course = t.once("enrollments", "enrollment_id", "course_id").groupBy("course_id").agg(
+        F.count(F.lit(1)).alias("n"))
     out = (per_course.join(t.courses.select("course_id", "title"), "course_id")
            .groupBy("title").agg(F.sum("n").alias("enrollments"))
            .filter(F.col("enrollments") > min_exclusive))

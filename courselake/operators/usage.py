@@ -23,7 +23,7 @@ def sliding_active_users(src, data_dir=None, width_hours: int = 24, step_hours:
     """Distinct users and actions in windows [start, start + width) starting every ``step`` hours."""
     t = as_tables(src, data_dir)
     per = width_hours // step_hours
-    logs = t.logs.select(
+    logs = t.once("interaction_logs", "log_id", "created_at", "user_id").select(
         # start of the step bucket holding the row (hours counted from the epoch, no zone)
         F.floor(epoch_seconds("created_at") / (3600 * step_hours)).alias("b"),
         "user_id")
@@ -57,7 +57,7 @@ def gap_sessions(src, data_dir=None, gap_minutes: int = 30, bucket: str = "day")
     """
     t = as_tables(src, data_dir)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    rows = (t.logs.filter(F.col("user_id").isNotNull())
+    rows = (t.once("interaction_logs", "log_id", "user_id", "created_at").filter(F.col("user_id").isNotNull())
             .select("user_id", "log_id", "created_at", F.date_trunc(bucket, "created_at").alias("bkt")))
     in_bucket = Window.partitionBy("user_id", "bkt").orderBy("created_at", "log_id")
     rows = rows.withColumn("prev", F.lag("created_at").over(in_bucket))

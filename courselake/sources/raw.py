@@ -2,9 +2,11 @@
 
 Every table is read with its declared schema, never inferred. Three tables
 carry exact repeated rows (enrollments, grades, interaction_logs; a repeated
-id always means a repeated row); the ``*_once`` accessors drop them by id,
-which shuffles only the key plus the columns a query still needs because
-Catalyst prunes the unused ones through the de-duplicating aggregate.
+id always means a repeated row). ``Tables.once(name, *cols)`` keeps each row
+once: projected to the columns a query needs and de-duplicated as a whole,
+which hash-aggregates and collapses copies before the shuffle. Queries
+whose result ignores repeats (distinct counts, min/max, existence) read the
+raw table instead and skip the shuffle.
 """
 
 from __future__ import annotations
@@ -139,11 +141,23 @@ class Tables:
         merged.update(frames)
         return Tables(self.spark, self.data_dir, merged, self.check)
 
-    def once(self, name: str) -> DataFrame:
-        """The table with exact repeated rows kept once."""
+    def once(self, name: str, *cols: str) -> DataFrame:
+        """The table with exact repeated rows kept once.
+
+        With ``cols`` (which must include the table's id) only those columns
+        are kept and de-duplicated as a whole: copies agree on every column,
+        so this equals de-duplicating by id, and it hash-aggregates on the
+        projected columns (copies collapse before the shuffle).
+        """
         key = REPEAT_KEYS.get(name)
         df = self.raw(name)
-        return df.dropDuplicates([key]) if key else df
+        if not key:
+            return df.select(*cols) if cols else df
+        if cols:
+            if key not in cols:
+                raise ValueError(f"{name}: de-duplicating needs the id column {key}")
+            return df.select(*cols).distinct()
+        return df.dropDuplicates([key])
 
     # Plain accessors, one per raw table.
     categories = property(lambda self: self.raw("categories"))
