@@ -21,10 +21,16 @@ from courselake.sources.raw import Tables
 from courselake.streaming.common import read_feed, run_to_end
 
 
-def route_submissions(batch: DataFrame, t: Tables) -> DataFrame:
-    """Outcome, derived lateness and status of each submission in ``batch``."""
+def static_lookups(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The static sides of the join: assignment terms and (student, course) pairs with access."""
     a = t.assignments.select("assignment_id", "course_id", "deadline", "late_policy", F.lit(True).alias("_known"))
     access = access_pairs(t).withColumn("_access", F.lit(True))
+    return a, access
+
+
+def route_submissions(batch: DataFrame, t: Tables, lookups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Outcome, derived lateness and status of each submission in ``batch``."""
+    a, access = lookups or static_lookups(t)
     r = (batch.select("submission_id", "assignment_id", "student_id", "submitted_at")
          .join(a, "assignment_id", "left").join(access, ["student_id", "course_id"], "left"))
     outcome = (F.when(F.col("_known").isNull(), "unknown_assignment")
@@ -41,9 +47,11 @@ def stream_submissions(spark: SparkSession, source_dir: str, t: Tables, out_dir:
                        max_files_per_trigger: int | None = None) -> None:
     """Route the submission feed until drained; resumes from ``out_dir``'s checkpoint."""
     feed = read_feed(spark, source_dir, "submissions", glob, max_files_per_trigger)
+    # Computed once per run and kept for every micro-batch (recomputed from the tables if lost).
+    lookups = tuple(df.persist() for df in static_lookups(t))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = route_submissions(batch, t).persist()
+        routed = route_submissions(batch, t, lookups).persist()
         folder = f"batch_id={batch_id}"
         routed.filter(F.col("outcome") == "accepted").write.mode("overwrite").parquet(
             os.path.join(out_dir, "accepted", folder))
@@ -54,7 +62,11 @@ def stream_submissions(spark: SparkSession, source_dir: str, t: Tables, out_dir:
     q = (feed.writeStream.foreachBatch(handle)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "submissions"))
          .trigger(availableNow=True).start())
-    run_to_end(q)
+    try:
+        run_to_end(q)
+    finally:
+        for df in lookups:
+            df.unpersist()
 
 
 def routed_result(spark: SparkSession, out_dir: str) -> DataFrame:
