@@ -2,9 +2,13 @@
 
 A job computes its new tables as DataFrames first (a dry run changes
 nothing). Publishing writes every table of the change into a new version
-folder and then replaces one small pointer file, so readers see either all
-tables of a change or none. Paths go through Hadoop's FileSystem API, so the
-same code works on local disks, HDFS or object stores.
+folder and then adds one small pointer file naming the version of every
+table; readers follow the newest pointer, so they see either all tables of
+a change or none. A pointer is written under a temporary name and renamed
+to a name that does not exist yet, and nothing is ever overwritten or
+deleted, so a publish that dies half-way leaves the previous state intact.
+Paths go through Hadoop's FileSystem API, so the same code works on local
+disks, HDFS or object stores.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,7 +62,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partit
     carried over by reference (the pointer lists the version of each table).
     Returns the new version name.
     """
-    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     previous = current_versions(spark, root)
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
@@ -68,21 +72,26 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partit
         writer.parquet(f"{root}/v={version}/{name}")
     merged = dict(previous)
     merged.update({name: version for name in tables})
-    tmp = f"{root}/{POINTER}.{version}.tmp"
+    tmp = f"{root}/_pointer-{version}.tmp"
     _write_text(spark, tmp, ";".join(f"{k}={v}" for k, v in sorted(merged.items())))
     fs, src = _fs(spark, tmp)
-    _, dst = _fs(spark, f"{root}/{POINTER}")
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.rename(src, dst)
+    _, dst = _fs(spark, f"{root}/{POINTER}{version}")
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish version {version} under {root}")
     return version
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    text = read_text(spark, f"{root}/{POINTER}")
-    if not text:
+    """Table name -> version of the newest pointer under ``root`` (empty when nothing is published)."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return {}
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if st.getPath().getName().startswith(POINTER))
+    if not names:
         return {}
-    return dict(item.split("=", 1) for item in text.split(";") if item)
+    text = read_text(spark, f"{root}/{names[-1]}")
+    return dict(item.split("=", 1) for item in (text or "").split(";") if item)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

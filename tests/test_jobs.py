@@ -114,3 +114,16 @@ def test_maintenance_operators(spark):
     assert sorted(tuple(r) for r in upd.collect()) == [(1, "a", 0), (2, "b", 5), (3, "c", 0)]
     first = update_first(target, F.col("n") == 0, [F.desc("k")], 2, {"v": F.lit("z")})
     assert sorted(tuple(r) for r in first.collect()) == [(1, "a", 0), (2, "z", 0), (3, "z", 0)]
+
+
+def test_publish_keeps_untouched_tables_and_orders_versions(spark, scratch):
+    root = os.path.join(scratch, "snap")
+    a = spark.createDataFrame([(1,)], "x int")
+    b = spark.createDataFrame([(2,)], "x int")
+    first = store.publish(spark, root, {"a": a, "b": a})
+    second = store.publish(spark, root, {"b": b})
+    assert second > first
+    versions = store.current_versions(spark, root)
+    assert versions == {"a": first, "b": second}
+    assert store.read_table(spark, root, "b").first().x == 2
+    assert store.read_table(spark, root, "a").first().x == 1
