@@ -64,48 +64,50 @@ def _outside(c: str, lo, hi) -> Column:
 
 
 
-def _checks() -> dict[str, list[tuple[str, object]]]:
+def _checks() -> dict[str, list[tuple[str, str, object]]]:
+    """Per entity: (rule id, column the rule reads, failing condition)."""
     return {
         "users": [
-            ("CK_Users_Username_Length", lambda: F.length(F.rtrim("username")) < 3),
-            ("CK_Users_Role", lambda: _not_in("role", ("Student", "Instructor", "Admin"))),
-            ("CK_Users_Status", lambda: _not_in("status", ("Active", "Inactive", "Banned"))),
-            ("CK_Users_Email", lambda: ~F.col("email").like("%_@_%._%")),
+            ("CK_Users_Username_Length", "username", lambda: F.length(F.rtrim("username")) < 3),
+            ("CK_Users_Role", "role", lambda: _not_in("role", ("Student", "Instructor", "Admin"))),
+            ("CK_Users_Status", "status", lambda: _not_in("status", ("Active", "Inactive", "Banned"))),
+            ("CK_Users_Email", "email", lambda: ~F.col("email").like("%_@_%._%")),
         ],
         "courses": [
-            ("CK_Courses_Level", lambda: _not_in("level", ("Beginner", "Intermediate", "Advanced"))),
-            ("CK_Courses_Status", lambda: _not_in("status", ("Draft", "Published", "Archived"))),
-            ("CK_Courses_Price", lambda: F.col("price") < 0),
+            ("CK_Courses_Level", "level", lambda: _not_in("level", ("Beginner", "Intermediate", "Advanced"))),
+            ("CK_Courses_Status", "status", lambda: _not_in("status", ("Draft", "Published", "Archived"))),
+            ("CK_Courses_Price", "price", lambda: F.col("price") < 0),
         ],
         "materials": [
-            ("CK_Materials_Type", lambda: _not_in("material_type", ("Document", "Video", "Link", "Slide"))),
+            ("CK_Materials_Type", "material_type",
+             lambda: _not_in("material_type", ("Document", "Video", "Link", "Slide"))),
         ],
         "enrollments": [
-            ("CK_Enroll_Status", lambda: _not_in("status", ("Active", "Completed", "Dropped"))),
-            ("CK_Enroll_Progress", lambda: _outside("progress_percent", 0, 100)),
+            ("CK_Enroll_Status", "status", lambda: _not_in("status", ("Active", "Completed", "Dropped"))),
+            ("CK_Enroll_Progress", "progress_percent", lambda: _outside("progress_percent", 0, 100)),
         ],
         "assignments": [
-            ("CK_Assign_Type", lambda: _not_in("atype", ("Assignment", "Quiz", "Exam"))),
-            ("CK_Assign_Late", lambda: _not_in("late_policy", ("AcceptLate", "RejectLate", "Penalty"))),
-            ("CK_Assign_Max", lambda: F.col("max_score") <= 0),
-            ("CK_Assign_Penalty", lambda: _outside("penalty_pct", 0, 100)),
+            ("CK_Assign_Type", "atype", lambda: _not_in("atype", ("Assignment", "Quiz", "Exam"))),
+            ("CK_Assign_Late", "late_policy", lambda: _not_in("late_policy", ("AcceptLate", "RejectLate", "Penalty"))),
+            ("CK_Assign_Max", "max_score", lambda: F.col("max_score") <= 0),
+            ("CK_Assign_Penalty", "penalty_pct", lambda: _outside("penalty_pct", 0, 100)),
         ],
         "questions": [
-            ("CK_Q_Points", lambda: F.col("points") <= 0),
+            ("CK_Q_Points", "points", lambda: F.col("points") <= 0),
         ],
         "submissions": [
-            ("CK_Sub_Status", lambda: _not_in("status", ("Submitted", "Graded", "Rejected"))),
+            ("CK_Sub_Status", "status", lambda: _not_in("status", ("Submitted", "Graded", "Rejected"))),
         ],
         "grades": [
-            ("CK_Grade_Score", lambda: F.col("score") < 0),
+            ("CK_Grade_Score", "score", lambda: F.col("score") < 0),
         ],
         "recommendations": [
-            ("CK_Rec_Status", lambda: _not_in("status", ("Shown", "Clicked", "Enrolled", "Ignored"))),
-            ("CK_Rec_Score", lambda: _outside("score", 0, 1)),
+            ("CK_Rec_Status", "status", lambda: _not_in("status", ("Shown", "Clicked", "Enrolled", "Ignored"))),
+            ("CK_Rec_Score", "score", lambda: _outside("score", 0, 1)),
         ],
         "certificates": [
-            ("CK_Cert_Pass", lambda: F.col("final_score") < 80),
-            ("CK_Cert_Range", lambda: _outside("final_score", 0, 100)),
+            ("CK_Cert_Pass", "final_score", lambda: F.col("final_score") < 80),
+            ("CK_Cert_Range", "final_score", lambda: _outside("final_score", 0, 100)),
         ],
     }
 
@@ -139,7 +141,7 @@ def entity_frame(t, entity: str, once: bool = True) -> DataFrame:
 
 
 def check_rule_ids() -> list[str]:
-    return [rid for rules in _checks().values() for rid, _ in rules]
+    return [rid for rules in _checks().values() for rid, _, _ in rules]
 
 
 def rule_checks(src, data_dir=None) -> DataFrame:
@@ -148,7 +150,7 @@ def rule_checks(src, data_dir=None) -> DataFrame:
     parts = []
     for entity, rules in _checks().items():
         df = entity_frame(t, entity, once=False)
-        failing = F.array(*[F.when(cond(), F.lit(rid)) for rid, cond in rules])
+        failing = F.array(*[F.when(cond(), F.lit(rid)) for rid, _, cond in rules])
         hits = (df.select(F.col(ID_COLUMN[entity]).alias("row_id"), F.explode(failing).alias("rule_id"))
                 .filter(F.col("rule_id").isNotNull())
                 .select("rule_id", F.lit(entity).alias("entity"), "row_id"))
@@ -462,3 +464,40 @@ def rule_summary(src, data_dir=None) -> DataFrame:
     ids = t.spark.createDataFrame([(r,) for r in all_rule_ids()], "rule_id string")
     out = F.broadcast(ids).join(counts, "rule_id", "left").fillna(0, ["violations"])
     return conform(out, "rule_id string, violations bigint")
+
+
+# Where nested entities live in the raw exports: entity -> (raw table, list column).
+NESTED_IN = {"materials": ("modules", "materials"), "questions": ("assignments", "questions"),
+             "question_options": ("assignments", "questions"), "options": ("assignments", "questions"),
+             "student_answers": ("submissions", "answers"), "answers": ("submissions", "answers")}
+
+# The column each cross-table rule is about.
+SINGLE_RULE_COLUMNS = {
+    "rule_course_owner": ("courses", "instructor_id"),
+    "rule_enroll_student": ("enrollments", "student_id"),
+    "rule_enroll_published": ("enrollments", "course_id"),
+    "rule_submit_enrolled": ("submissions", "student_id"),
+    "published_without_module": ("courses", "status"),
+    "rule_grader_role": ("grades", "graded_by"),
+    "rule_score_max": ("grades", "score"),
+    "rule_answer_option": ("submissions", "answers"),
+}
+
+
+def rule_columns() -> list[tuple[str, str, str]]:
+    """(raw table, top-level column, rule id) for every rule; nested entities map to their list column."""
+    def place(entity: str, col: str) -> tuple[str, str]:
+        return NESTED_IN.get(entity, (entity, col))
+
+    out = []
+    for entity, rules in _checks().items():
+        out += [(*place(entity, col), rid) for rid, col, _ in rules]
+    for rid, entity, cols in UNIQUE_RULES:
+        out += [(*place(entity, c), rid) for c, _ in cols]
+    for rid, entity, col, _, _ in FOREIGN_KEYS:
+        out.append((*place(entity, col), rid))
+    for rid, _ in LENGTH_LIMITS:
+        table, col = rid.split(".")
+        out.append((*place(table, col), rid))
+    out += [(table, col, rid) for rid, (table, col) in SINGLE_RULE_COLUMNS.items()]
+    return sorted(set(out))

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from courselake.functions.exprs import conform
 from courselake.operators.forum import threads_frame
 from courselake.operators.progress import materials_frame
-from courselake.operators.rules import all_rule_ids, answers_frame, options_frame, questions_frame, violations
+from courselake.operators.rules import (all_rule_ids, answers_frame, options_frame, questions_frame, rule_columns,
+                                        violations)
 from courselake.session import run_concurrently, run_dir
-from courselake.sources.raw import RAW_TABLES, REPEAT_KEYS, Tables, as_tables
+from courselake.sources.raw import RAW_SCHEMAS, RAW_TABLES, REPEAT_KEYS, Tables, as_tables
 
 ENTITIES = ("users", "categories", "courses", "modules", "materials", "enrollments", "assignments", "questions",
             "question_options", "submissions", "student_answers", "grades", "forum_threads", "forum_posts",
@@ -111,3 +112,33 @@ def dataset_overview(src, data_dir=None) -> DataFrame:
                              F.lit(len(df.columns)).alias("column_count"), "distinct_rows"))
     return conform(reduce(DataFrame.unionByName, parts),
                    "table_name string, row_count bigint, column_count int, distinct_rows bigint")
+
+
+def column_overview(src, data_dir=None) -> DataFrame:
+    """Every top-level column of every raw table: type, null count and the rules that check it.
+
+    Null counts come from one aggregate pass per table; the rule list is
+    taken from the rule registries (nested entities are listed under the
+    list column that holds them).
+    """
+    t = as_tables(src, data_dir)
+    parts = []
+    for name in RAW_TABLES:
+        df = t.raw(name)
+        counts = df.agg(*[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("bigint").alias(c)
+                          for c in df.columns])
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_count"))
+                          for c in df.columns])
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(pairs)))
+    nulls = reduce(DataFrame.unionByName, parts)
+    rules_by_column: dict[tuple[str, str], list[str]] = {}
+    for table, col, rid in rule_columns():
+        rules_by_column.setdefault((table, col), []).append(rid)
+    # Declared layout of the exports: one row per column (about a hundred rows, fixed by the schemas).
+    meta = [(name, f.name, i + 1, f.dataType.simpleString(), ", ".join(sorted(rules_by_column.get((name, f.name), []))))
+            for name in RAW_TABLES for i, f in enumerate(RAW_SCHEMAS[name].fields)]
+    layout = t.spark.createDataFrame(meta, "table_name string, column_name string, position int, "
+                                           "data_type string, rules string")
+    out = F.broadcast(layout).join(nulls, ["table_name", "column_name"])
+    return conform(out, "table_name string, column_name string, position int, data_type string, "
+                        "null_count bigint, rules string")

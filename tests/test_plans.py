@@ -52,3 +52,19 @@ def test_rebuild_resumes_after_a_failed_step(spark, data_root, scratch):
     assert all(steps[name] == "ran" for name in rebuild.REPORTS)
     again = {r.step: r.status for r in rebuild.full_rebuild(spark, data, out).collect()}
     assert set(again.values()) == {"skipped"}
+
+
+def test_column_overview_counts_nulls_and_lists_rules(spark, data_root):
+    import pyarrow.compute as pc
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no dirty tables")
+    rows = {(r.table_name, r.column_name): r for r in entities.column_overview(spark, odd).collect()}
+    assert len(rows) == sum(len(pq.read_schema(os.path.join(odd, f"{n}.parquet"))) for n in RAW_TABLES)
+    for name in RAW_TABLES:
+        table = pq.read_table(os.path.join(odd, f"{name}.parquet"))
+        for col in table.column_names:
+            assert rows[(name, col)].null_count == (pc.sum(pc.is_null(table[col])).as_py() or 0)
+    assert "UQ_Users_Username" in rows[("users", "username")].rules.split(", ")
+    assert "CK_Materials_Type" in rows[("modules", "materials")].rules.split(", ")
+    assert rows[("users", "date_of_birth")].rules == ""
