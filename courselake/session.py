@@ -44,12 +44,15 @@ def build_session(master: str | None = None, app_name: str = "courselake",
 def shared_dir(spark: SparkSession) -> str:
     """Root of the shared folder for checkpoints, stream state and written tables.
 
-    Read from ``spark.checkpoint.dir``, the folder every executor can reach on
-    a cluster. Only when nothing is configured (a local session) a fresh
-    temporary folder is taken and recorded in the session so later calls agree.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
+    the folder every executor can reach on a cluster. Only a local session
+    without one gets a fresh temporary folder; a cluster session without one
+    is an error, since executors cannot share a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="courselake-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
