@@ -3,9 +3,11 @@
 The target keeps one row per (student_id, course_id): the first by
 enroll_date, then enrollment_id. Each micro-batch keeps its own first row
 per pair and drops pairs already present in the target's earlier batches
-(an anti-join on the table, so no key state grows in the stream). A batch
-replayed after a failure rewrites its own folder and sees the same earlier
-batches, so restarts and re-delivered input add nothing.
+(an anti-join on the table, so no key state grows in the stream). The
+target is laid out by a hash bucket of the pair, and a micro-batch reads
+only the buckets its own pairs fall in. A batch replayed after a failure
+rewrites its own folder and sees the same earlier batches, so restarts and
+re-delivered input add nothing.
 """
 
 from __future__ import annotations
@@ -28,17 +30,24 @@ def first_per_pair(batch: DataFrame) -> DataFrame:
 
 
 def stream_enrollments(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, buckets: int = 64) -> None:
     """Insert the feed into ``out_dir/target`` until drained; resumes from the checkpoint."""
     target = os.path.join(out_dir, "target")
     feed = read_feed(spark, source_dir, "enrollments", glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_per_pair(batch)
+        keyed = first_per_pair(batch).withColumn(
+            "key_bucket", F.pmod(F.xxhash64("student_id", "course_id"), F.lit(buckets)).cast("int")).persist()
+        fresh = keyed
         if store.exists(spark, target):
-            earlier = spark.read.parquet(target).filter(F.col("batch_id") < batch_id)
-            fresh = fresh.join(earlier.select("student_id", "course_id"), ["student_id", "course_id"], "left_anti")
-        fresh.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+            # at most `buckets` small numbers: the partitions this batch can collide with
+            touched = [r.key_bucket for r in keyed.select("key_bucket").distinct().collect()]
+            earlier = (spark.read.parquet(target)
+                       .filter((F.col("batch_id") < batch_id) & F.col("key_bucket").isin(touched)))
+            fresh = fresh.join(earlier.select("student_id", "course_id", "key_bucket"),
+                               ["student_id", "course_id", "key_bucket"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("key_bucket").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        keyed.unpersist()
 
     q = (feed.writeStream.foreachBatch(handle)
          .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "enrollments"))
