@@ -71,6 +71,17 @@ def epoch_seconds(c) -> Column:
     return days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
+def utc_instant(c) -> Column:
+    """A zone-less timestamp read as UTC, as a TIMESTAMP instant (for event-time watermarks).
+
+    Built from the wall-clock fields, so the session time zone does not
+    shift it.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    micros = epoch_seconds(c) * 1_000_000 + F.date_format(c, "SSSSSS").cast("bigint")
+    return F.timestamp_micros(micros)
+
+
 def whole_seconds_between(start, end) -> Column:
     """Whole epoch seconds of ``end`` minus whole epoch seconds of ``start``.
 

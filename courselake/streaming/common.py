@@ -44,9 +44,3 @@ def run_to_end(query) -> None:
     if query.exception() is not None:
         raise query.exception()
 
-
-def require_utc(spark: SparkSession) -> None:
-    """Event-time watermarks work on TIMESTAMP; the log's wall-clock times are read as UTC instants."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"streaming jobs need spark.sql.session.timeZone=UTC, found {tz}")

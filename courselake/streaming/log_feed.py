@@ -17,9 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.functions.exprs import conform
+from courselake.functions.exprs import conform, utc_instant
 from courselake.session import run_dir
-from courselake.streaming.common import batch_writer, read_feed, require_utc, run_to_end
+from courselake.streaming.common import batch_writer, read_feed, run_to_end
 
 LATENESS = "1 hour"
 
@@ -29,8 +29,8 @@ def _is_late(df: DataFrame) -> F.Column:
 
 
 def _instant(c: str) -> F.Column:
-    # Watermarks need TIMESTAMP; with the session in UTC the wall-clock value maps to the same instant.
-    return F.col(c).cast("timestamp")
+    # Watermarks need a TIMESTAMP instant; the wall-clock times are read as UTC.
+    return utc_instant(c)
 
 
 def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
@@ -43,7 +43,6 @@ def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str |
     and date. ``None`` keeps the dedupe partitioning (a live feed whose
     micro-batches hold one or two dates).
     """
-    require_utc(spark)
     feed = (read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
             .withColumn("_arrived", _instant("received_at"))
             .withWatermark("_arrived", LATENESS)
@@ -94,7 +93,6 @@ def stream_daily_usage(spark: SparkSession, source_dir: str, out_dir: str, glob:
     ``out_dir/sessions/batch_id=N``; :func:`daily_usage_result` folds them
     into one row per day, counting users and sessions from the keys.
     """
-    require_utc(spark)
     feed = read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
     on_time = (feed.filter(~_is_late(feed))
                .withColumn("_event", _instant("created_at"))

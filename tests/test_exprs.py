@@ -49,3 +49,15 @@ def test_global_position_matches_a_single_sort(spark):
     got = sorted(ranked, key=lambda r: r.position)
     assert [(r.g, r.k) for r in got] == expect
     assert [r.position for r in got] == list(range(1, 5001))
+
+
+def test_utc_instant_ignores_the_session_zone(spark):
+    from courselake.functions.exprs import utc_instant
+    df = spark.createDataFrame([(ts("2026-03-29 01:30:00.250000"),)], "a timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        got = df.select(F.unix_micros(utc_instant("a"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == 1774747800250000
