@@ -46,7 +46,9 @@ def stream_enrollments(spark: SparkSession, source_dir: str, out_dir: str, glob:
                        .filter((F.col("batch_id") < batch_id) & F.col("key_bucket").isin(touched)))
             fresh = fresh.join(earlier.select("student_id", "course_id", "key_bucket"),
                                ["student_id", "course_id", "key_bucket"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("key_bucket").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        # one writer per bucket: a file per bucket and batch instead of one per task and bucket
+        (fresh.repartition(buckets, "key_bucket").write.mode("overwrite").partitionBy("key_bucket")
+         .parquet(os.path.join(target, f"batch_id={batch_id}")))
         keyed.unpersist()
 
     q = (feed.writeStream.foreachBatch(handle)
