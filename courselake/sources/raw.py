@@ -83,7 +83,7 @@ class SchemaMismatch(ValueError):
 
 
 def _shape(schema: T.StructType) -> list:
-    # Nullability is not part of the contract between exporter and reader.
+    # Nullability is not part of what the exporter and the reader agree on.
     def strip(dt):
         if isinstance(dt, T.StructType):
             return tuple((f.name, strip(f.dataType)) for f in dt.fields)
