@@ -97,6 +97,17 @@ def certificate_code(cert_id) -> Column:
     return F.concat(F.lit("CERT-"), F.lpad(F.pmod(cert_id, F.lit(100000)).cast("string"), 5, "0"))
 
 
+def percent_text(c) -> Column:
+    """A decimal score as text with one decimal and '%' (92.25 -> '92.2%', 92.35 -> '92.3%').
+
+    The score's nearest double is rounded to one decimal, ties to even on
+    its exact binary value (``format_number``); thousands separators are
+    removed.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.concat(F.regexp_replace(F.format_number(c.cast("double"), 1), ",", ""), F.lit("%"))
+
+
 def recommendation_score(popularity) -> Column:
     """0.5 + 0.5 * p / (1 + p), rounded half up to 4 decimals (p = 3 gives 0.8750)."""
     p = F.col(popularity) if isinstance(popularity, str) else popularity

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.functions.exprs import conform
+from courselake.functions.exprs import conform, percent_text
 from courselake.functions.ranking import top_n
 from courselake.sources.raw import as_tables
 
@@ -23,8 +23,7 @@ def certificate_sheet(src, data_dir=None) -> DataFrame:
                                  F.col("full_name").alias("instructor_name"))
     courses = t.courses.select("course_id", "course_code", F.col("title").alias("course_title"), "instructor_id")
     out = (t.certificates.join(students, "student_id").join(courses, "course_id").join(instructors, "instructor_id")
-           .withColumn("score_text", F.concat(F.regexp_replace(
-               F.format_number(F.col("final_score").cast("double"), 1), ",", ""), F.lit("%")))
+           .withColumn("score_text", percent_text("final_score"))
            .withColumn("issued_text", F.date_format("issued_at", "dd/MM/yyyy")))
     return conform(out, "certificate_id bigint, certificate_code string, student_id bigint, course_id bigint, "
                         "student_name string, course_code string, course_title string, instructor_name string, "

@@ -61,3 +61,12 @@ def test_utc_instant_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == 1774747800250000
+
+
+def test_percent_text_rounds_the_nearest_double_for_every_score(spark):
+    from courselake.functions.exprs import percent_text
+    scores = [Decimal(i) / 100 for i in range(0, 100000)]
+    df = spark.createDataFrame([(v,) for v in scores], "s decimal(5,2)")
+    got = [r[0] for r in df.select(percent_text("s")).collect()]
+    assert got == [f"{float(v):.1f}%" for v in scores]
+    assert got[9225] == "92.2%" and got[9235] == "92.3%"
