@@ -17,7 +17,7 @@ th AS (
   QUALIFY row_number() OVER (PARTITION BY thread_id ORDER BY created_at, post_id) = 1)
 SELECT 'courses' AS entity, (SELECT count(*) FROM del) AS deleted
 UNION ALL SELECT 'modules', (SELECT count(*) FROM modules WHERE course_id IN (SELECT course_id FROM del))
-UNION ALL SELECT 'materials', (SELECT COALESCE(sum(len(materials)), 0) FROM modules
+UNION ALL SELECT 'materials', (SELECT CAST(COALESCE(sum(len(materials)), 0) AS BIGINT) FROM modules
                                WHERE course_id IN (SELECT course_id FROM del))
 UNION ALL SELECT 'assignments', (SELECT count(*) FROM assignments WHERE course_id IN (SELECT course_id FROM del))
 UNION ALL SELECT 'questions', (SELECT count(*) FROM qs WHERE course_id IN (SELECT course_id FROM del))
