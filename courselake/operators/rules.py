@@ -176,19 +176,25 @@ UNIQUE_RULES = [
 ]
 
 
-def rule_unique(src, data_dir=None) -> DataFrame:
-    """Rows sharing a declared-unique key: (rule_id, entity, row_id, group_size)."""
-    t = as_tables(src, data_dir)
-    parts = []
+def _duplicate_keys(t):
+    """Per unique rule: (keyed rows, keys held by two or more distinct rows with their group size)."""
     for rid, entity, cols in UNIQUE_RULES:
         df = entity_frame(t, entity, once=False)
         keyed = df.select(F.col(ID_COLUMN[entity]).alias("row_id"),
                           *[(key(c) if text else F.col(c)).alias(f"_k{i}") for i, (c, text) in enumerate(cols)])
         knames = [f"_k{i}" for i in range(len(cols))]
-        # Count per key with map-side partial aggregation; only keys seen twice go back to their rows.
-        # copies share their row id, so distinct ids = distinct rows
+        # copies share their row id, so distinct ids = distinct rows; partial aggregation per key
         dup_keys = (keyed.groupBy(*knames).agg(F.countDistinct("row_id").alias("group_size"))
                     .filter("group_size > 1"))
+        yield rid, entity, keyed, knames, dup_keys
+
+
+def rule_unique(src, data_dir=None) -> DataFrame:
+    """Rows sharing a declared-unique key: (rule_id, entity, row_id, group_size)."""
+    t = as_tables(src, data_dir)
+    parts = []
+    for rid, entity, keyed, knames, dup_keys in _duplicate_keys(t):
+        # only keys seen twice go back to their rows
         hits = keyed.join(dup_keys, [keyed[k].eqNullSafe(dup_keys[k]) for k in knames]).select(
             F.lit(rid).alias("rule_id"), F.lit(entity).alias("entity"), keyed["row_id"], "group_size")
         parts.append(hits)
@@ -196,6 +202,15 @@ def rule_unique(src, data_dir=None) -> DataFrame:
                    "rule_id string, entity string, row_id bigint, group_size bigint")
 
 
+def unique_violation_counts(t) -> DataFrame:
+    """(rule_id, violations) of the unique rules without listing rows: the rows of a duplicated key
+    are its distinct row ids, so the count is the sum of the group sizes."""
+    parts = [dup.agg(F.coalesce(F.sum("group_size"), F.lit(0)).alias("violations"))
+             .select(F.lit(rid).alias("rule_id"), "violations")
+             for rid, _, _, _, dup in _duplicate_keys(t)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------------------
 # foreign keys
 
@@ -434,7 +449,7 @@ def all_rule_ids() -> list[str]:
             + [r[0] for r in LENGTH_LIMITS] + list(SINGLE_RULES))
 
 
-def violations(src, data_dir=None) -> DataFrame:
+def violations(src, data_dir=None, include_unique: bool = True) -> DataFrame:
     """Every violation of every rule: (rule_id, entity, row_id).
 
     Single rules report the id in their first column, against the table it
@@ -442,9 +457,10 @@ def violations(src, data_dir=None) -> DataFrame:
     """
     t = as_tables(src, data_dir)
     parts = [rule_checks(t).select("rule_id", "entity", "row_id"),
-             rule_unique(t).select("rule_id", "entity", "row_id"),
              rule_foreign_keys(t).select("rule_id", "entity", "row_id"),
              rule_not_null(t).select("rule_id", "entity", "row_id")]
+    if include_unique:
+        parts.append(rule_unique(t).select("rule_id", "entity", "row_id"))
     single_entity = {"rule_course_owner": "courses", "rule_enroll_student": "enrollments",
                      "rule_enroll_published": "enrollments", "rule_submit_enrolled": "submissions",
                      "published_without_module": "courses", "rule_grader_role": "grades",
@@ -459,7 +475,8 @@ def violations(src, data_dir=None) -> DataFrame:
 def rule_summary(src, data_dir=None) -> DataFrame:
     """Violations per rule id, rules without violations included."""
     t = as_tables(src, data_dir)
-    counts = violations(t).groupBy("rule_id").agg(F.count(F.lit(1)).alias("violations"))
+    listed = violations(t, include_unique=False).groupBy("rule_id").agg(F.count(F.lit(1)).alias("violations"))
+    counts = listed.unionByName(unique_violation_counts(t))
     # The registry of rule ids is a fixed list of under a hundred names.
     ids = t.spark.createDataFrame([(r,) for r in all_rule_ids()], "rule_id string")
     out = F.broadcast(ids).join(counts, "rule_id", "left").fillna(0, ["violations"])
