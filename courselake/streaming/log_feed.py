@@ -3,8 +3,8 @@
 * :func:`ingest_logs` appends on-time rows to a table partitioned by event
   date and routes late rows (arrived more than an hour after the event) to
   a side table; repeated log ids are dropped within the watermark (copies
-  arrive together). Each output is a file sink, whose commit log makes it
-  exactly-once across stops and restarts.
+  arrive together). One query reads the feed once; every micro-batch writes
+  its own folders, which makes the outputs exactly-once across restarts.
 * :func:`stream_daily_usage` aggregates on-time rows per (event day, user,
   session) with a one-hour watermark; the day's distinct users and
   sessions are counted from those keys, with state bounded by the watermark.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.exprs import conform, utc_instant
-from courselake.session import run_dir
+from courselake.session import run_concurrently, run_dir
 from courselake.streaming.common import batch_writer, read_feed, run_to_end
 
 LATENESS = "1 hour"
@@ -35,13 +35,17 @@ def _instant(c: str) -> F.Column:
 
 def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None, date_spread: int | None = 4) -> None:
-    """Run the ingest until the feed is drained (available-now), resuming from ``out_dir``'s checkpoints.
-
-    ``date_spread``: on-time rows are hash-spread over this many writers per
-    event date before the partitioned write, so a micro-batch spanning many
-    dates (a backfill) writes a few files per date instead of one per task
-    and date. ``None`` keeps the dedupe partitioning (a live feed whose
-    micro-batches hold one or two dates).
+    """Run the ingest until the feed is drained (available-now), resuming from ``out_dir``'s checkpoint.
+
+    One streaming query reads and de-duplicates the feed once; each
+    micro-batch writes its on-time rows to ``logs/batch_id=N/event_date=D``
+    and its late rows to ``late_logs/batch_id=N``. A micro-batch that runs
+    again after a failure overwrites its own folders, so every row lands
+    exactly once. ``date_spread``: on-time rows are hash-spread over this
+    many writers per event date before the partitioned write, so a
+    micro-batch spanning many dates (a backfill) writes a few files per date
+    instead of one per task and date; ``None`` keeps the de-duplication
+    partitioning (a live feed whose micro-batches hold one or two dates).
     """
     feed = (read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
             .withColumn("_arrived", _instant("received_at"))
@@ -49,18 +53,27 @@ def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str |
             .dropDuplicatesWithinWatermark(["log_id"])
             .drop("_arrived")
             .withColumn("event_date", F.to_date("created_at")))
-    rows = feed.filter(~_is_late(feed))
-    if date_spread:
-        rows = rows.repartition("event_date", F.pmod(F.xxhash64("log_id"), F.lit(date_spread)))
-    on_time = (rows.writeStream.format("parquet").partitionBy("event_date")
-               .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "logs"))
-               .trigger(availableNow=True).start(os.path.join(out_dir, "logs")))
-    late = (feed.filter(_is_late(feed)).drop("event_date").writeStream.format("parquet")
-            .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "late"))
-            .trigger(availableNow=True).start(os.path.join(out_dir, "late_logs")))
-    # The two sinks run side by side, each with its own progress.
-    run_to_end(on_time)
-    run_to_end(late)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        folder = f"batch_id={batch_id}"
+        on_time = rows.filter(~_is_late(rows))
+        if date_spread:
+            on_time = on_time.repartition("event_date", F.pmod(F.xxhash64("log_id"), F.lit(date_spread)))
+        late = rows.filter(_is_late(rows)).drop("event_date")
+        try:
+            run_concurrently([
+                lambda: on_time.write.mode("overwrite").partitionBy("event_date").parquet(
+                    os.path.join(out_dir, "logs", folder)),
+                lambda: late.write.mode("overwrite").parquet(os.path.join(out_dir, "late_logs", folder))],
+                workers=2)
+        finally:
+            rows.unpersist()
+
+    q = (feed.writeStream.foreachBatch(handle)
+         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "ingest"))
+         .trigger(availableNow=True).start())
+    run_to_end(q)
 
 
 def ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
