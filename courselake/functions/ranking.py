@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courselake.session import run_dir
+
 
 def _partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -20,28 +22,32 @@ def _partitions(df: DataFrame) -> int:
 
 def global_position(df: DataFrame, order: list[Column | str], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
+    """Add ``name`` = 1-based position (bigint) of each row in ``order``.
 
     ``order`` must make rows unique (end it with a key) so positions have
-    no ties. Sort directions in ``order`` are honoured. One range-partition
-    shuffle; inside each partition rows are sorted and numbered with
+    no ties. Sort directions in ``order`` are honoured. The rows are
+    range-partitioned, numbered inside each partition with
     ``monotonically_increasing_id`` (partition index in the high bits, row
-    index in the low 33), and shifted by the row count of the earlier
-    partitions.
+    index in the low 33) and written once to the shared work folder.
+    Partition sizes and rows are then read from that one copy: range
+    boundaries are sampled, so two plans over ``df`` could cut it differently.
     """
     n = partitions or _partitions(df)
+    path = run_dir(df.sparkSession, "positions")
     numbered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_part").cast("long"), 33) + 1))
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+                .withColumn("_row", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_row", 33).cast("int"))
+                .withColumn("_local", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)) + 1).drop("_row"))
+    numbered.write.parquet(path)
+    numbered = df.sparkSession.read.schema(numbered.schema).parquet(path)
+    sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_size"))
     # At most n rows: one per partition, so this window and broadcast are bounded.
     offsets = sizes.select(
         "_part",
         F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     out = numbered.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop("_part", "_local", "_offset")
+    return out.withColumn(name, F.col("_local") + F.col("_offset")).drop("_part", "_local", "_offset")
 
 
 def next_ids(df: DataFrame, order: list[Column | str], existing: DataFrame, id_col: str,
@@ -60,12 +66,3 @@ def top_n(df: DataFrame, order: list[Column | str], n: int, name: str = "rank")
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The row count is checked first (one small job); above the bound the
-    plain DataFrame is returned and the planner shuffles instead.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

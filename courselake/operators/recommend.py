@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.exprs import conform, in_values, is_value, recommendation_score
-from courselake.functions.ranking import broadcast_if_small
+from courselake.functions.ranking import global_position
 from courselake.sources.raw import as_tables
 
 REASON = "Similar to categories you study"
@@ -37,10 +37,11 @@ def recommendation_frame(t, top_n: int = 5) -> DataFrame:
                  .select("course_id", "category_id")
                  .join(course_popularity(t), "course_id", "left")
                  .withColumn("popularity", F.coalesce("popularity", F.lit(0))))
-    # Ranking inside each category: one row per published course.
-    ranked = published.withColumn("crank", F.row_number().over(
-        Window.partitionBy("category_id").orderBy(F.desc("popularity"), "course_id")))
-    ranked = broadcast_if_small(ranked)
+    # Rank inside each category = position in the whole order less the category's first position,
+    # so a category with very many courses needs no task of its own.
+    placed = global_position(published, ["category_id", F.desc("popularity"), "course_id"], "place")
+    ranked = (placed.join(placed.groupBy("category_id").agg(F.min("place").alias("first")), "category_id")
+              .withColumn("crank", (F.col("place") - F.col("first") + 1).cast("int")).drop("place", "first"))
     studied = (t.enrollments_all.select("student_id", "course_id").distinct()
                .join(course_cat, "course_id").select("student_id", "category_id").distinct()
                .join(students, "student_id", "left_semi"))

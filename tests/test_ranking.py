@@ -1,11 +1,11 @@
-"""Edge cases of the numbering and broadcast helpers."""
+"""Edge cases of the numbering helpers."""
 
-import contextlib
-import io
+import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from courselake.functions.ranking import broadcast_if_small, global_position, next_ids, top_n
+from courselake.functions.ranking import global_position, next_ids, top_n
 
 
 def test_next_ids_start_after_the_largest_existing_id(spark):
@@ -31,20 +31,13 @@ def test_top_n_with_fewer_rows_than_n(spark):
     assert got == [(1, 3), (2, 1), (3, 2)]
 
 
-def test_broadcast_only_under_the_row_bound(spark):
-    def plan(df):
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        return buf.getvalue()
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        big = spark.range(0, 1000).withColumnRenamed("id", "k")
-        probe = spark.range(0, 5000).withColumnRenamed("id", "k")
-        small_side = probe.join(broadcast_if_small(big, max_rows=5000), "k")
-        large_side = probe.join(broadcast_if_small(big, max_rows=10), "k")
-        assert "BroadcastHashJoin" in plan(small_side)
-        assert "BroadcastHashJoin" not in plan(large_side)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_positions_of_a_large_stored_table_have_no_gaps(spark, scratch):
+    rows = 300_000
+    stored = os.path.join(scratch, "people")
+    spark.range(rows).select(F.xxhash64("id").alias("name"), "id", F.repeat(F.lit("x"), 20).alias("other")).write.parquet(stored)
+    placed = os.path.join(scratch, "placed")
+    global_position(spark.read.parquet(stored), ["name", "id"], partitions=13).write.parquet(placed)
+    got = spark.read.parquet(placed)
+    assert got.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first() == (rows, 1, rows)
+    before = F.lag("name").over(Window.orderBy("position"))
+    assert got.select("name", before.alias("before")).where("before > name").count() == 0
