@@ -28,16 +28,17 @@ def test_rules_fit_as_defined_and_the_rest_is_judged(spark):
 
 
 def test_trees_learn_how_blocked_urls_are_written(spark):
-    rules = (("block", "bad.test/"), ("allow", "good.test/"))
+    rules = (("block", "evil.test/"), ("allow", "good.test/"))
 
     def url(site, i):
-        numbered = "bad" in site or site.startswith("far")
+        numbered = "evil" in site or "afar" in site
         return f"http://{site}/" + (f"{'x' * (i % 5)}/{i}98{i}7?id={i}&ref=9" if numbered else "about/us")
 
-    rows = [url(s, i) for i in range(200) for s in (f"h{i}.bad.test", f"h{i}.good.test", f"far{i}.net", f"near{i}.net")]
+    rows = [url(s, i) for i in range(200) for s in (f"h{i}.evil.test", f"h{i}.good.test", f"h{i}.afar.test",
+                                                 f"h{i}.near.test")]
     pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
     new = judge_urls(pages, rules=rules, trees=5).where("rule is null")
-    assert {(r.host[:3], r.verdict) for r in new.collect()} == {("far", "block"), ("nea", "allow")}
+    assert {(r.host[-9:], r.verdict) for r in new.collect()} == {("afar.test", "block"), ("near.test", "allow")}
 
 
 def test_nothing_to_learn_from(spark):
