@@ -22,12 +22,12 @@ def key(c) -> Column:
 
 def is_value(c, value: str) -> Column:
     """``c`` equals ``value`` ignoring case and trailing blanks."""
-    return key(c) == F.lit(value.lower())
+    return key(c) == F.lit(value.rstrip(" ").lower())
 
 
 def in_values(c, values) -> Column:
     """``c`` is one of ``values`` ignoring case and trailing blanks."""
-    return key(c).isin([v.lower() for v in values])
+    return key(c).isin([v.rstrip(" ").lower() for v in values])
 
 
 def count_if(cond: Column) -> Column:
@@ -56,7 +56,7 @@ def mean_half_away(total, n, scale: int = 2, dtype: str = DEC52) -> Column:
     """
     total = F.col(total) if isinstance(total, str) else total
     n = F.col(n) if isinstance(n, str) else n
-    exact = total.cast("decimal(30,8)") / n.cast("decimal(20,0)")
+    exact = total.cast("decimal(32,12)") / n.cast("decimal(20,0)")
     return F.when(n > 0, F.round(exact, scale).cast(dtype))
 
 

@@ -65,10 +65,11 @@ def catalog_search(src, data_dir=None, q: str | None = "data", level: str | None
 
     ``q`` is a case-insensitive LIKE pattern on title or code (``%`` and
     ``_`` in it keep their wildcard meaning); ``level``, ``category`` and
-    ``status`` compare ignoring case and trailing blanks. ``None`` means no
-    filter for that field.
+    ``status`` compare ignoring case and trailing blanks. Blanks around
+    an input are ignored; ``None`` or a blank input means no filter for that field.
     """
     rows = catalog_rows(src, data_dir)
+    q, level, category, status = ((v or "").strip() or None for v in (q, level, category, status))
     preds = []
     if q is not None:
         pattern = f"%{q}%"

@@ -53,10 +53,12 @@ def best_percent_sums(t) -> DataFrame:
                                                                         "student_id")
     scores = t.grades_all.select("submission_id", "score")
     assignments = t.assignments.select("assignment_id", "course_id", "max_score")
-    pct = F.when(F.col("max_score") > 0, F.col("score") * F.lit(100) / F.col("max_score")).otherwise(F.lit(0))
+    # 24 decimals each, so that thirds and the like add up; the sum is then snapped to 12.
+    percent = (F.col("score") * F.lit(100)).cast("decimal(27,18)") / F.col("max_score")
+    pct = F.when(F.col("max_score") > 0, percent).otherwise(F.lit(0))
     best = (graded.join(scores, "submission_id").join(assignments, "assignment_id")
             .groupBy("student_id", "course_id", "assignment_id").agg(F.max(pct).alias("best")))
-    return best.groupBy("student_id", "course_id").agg(F.sum("best").alias("pct_sum"))
+    return best.groupBy("student_id", "course_id").agg(F.round(F.sum("best"), 12).alias("pct_sum"))
 
 
 def progress_frame(t, pairs: DataFrame | None = None) -> DataFrame:

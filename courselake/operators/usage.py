@@ -21,6 +21,8 @@ from courselake.sources.raw import as_tables
 
 def sliding_active_users(src, data_dir=None, width_hours: int = 24, step_hours: int = 1) -> DataFrame:
     """Distinct users and actions in windows [start, start + width) starting every ``step`` hours."""
+    if step_hours < 1 or width_hours % step_hours:
+        raise ValueError("the window width must be a multiple of the step")
     t = as_tables(src, data_dir)
     per = width_hours // step_hours
     logs = t.once("interaction_logs", "log_id", "created_at", "user_id").select(

@@ -78,8 +78,10 @@ def full_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(mark)
 
     def load():
-        step("load_entities", os.path.join(ent, "certificates"),
-             lambda: entities.load_entities(spark, data_dir, ent).collect())
+        # Marked only once all entities are written: they are written side by side, in any order.
+        loaded = os.path.join(marks, "load_entities")
+        step("load_entities", loaded,
+             lambda: publish_and_mark(lambda: entities.load_entities(spark, data_dir, ent).collect(), loaded))
 
     def validate():
         step("validate_entities", os.path.join(val, "summary"),

@@ -63,35 +63,41 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partit
     Returns the new version name.
     """
     version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    previous = current_versions(spark, root)
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{root}/v={version}/{name}")
-    merged = dict(previous)
-    merged.update({name: version for name in tables})
-    tmp = f"{root}/_pointer-{version}.tmp"
-    _write_text(spark, tmp, ";".join(f"{k}={v}" for k, v in sorted(merged.items())))
-    fs, src = _fs(spark, tmp)
-    _, dst = _fs(spark, f"{root}/{POINTER}{version}")
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish version {version} under {root}")
-    return version
-
-
-def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table name -> version of the newest pointer under ``root`` (empty when nothing is published)."""
+    while True:
+        # The state to build on and the pointer's number are taken only now, so a change that was
+        # published while the tables were being written stays visible.
+        number, merged = _newest(spark, root)
+        merged |= {name: version for name in tables}
+        tmp = f"{root}/_pointer-{version}.tmp"
+        _write_text(spark, tmp, ";".join(f"{k}={v}" for k, v in sorted(merged.items())))
+        fs, src = _fs(spark, tmp)
+        _, dst = _fs(spark, f"{root}/{POINTER}{number + 1:012d}")
+        if not fs.exists(dst) and fs.rename(src, dst):
+            return version
+        if not fs.exists(dst):
+            raise RuntimeError(f"could not publish version {version} under {root}")
+
+
+def _newest(spark: SparkSession, root: str) -> tuple[int, dict[str, str]]:
+    """Number of the newest pointer under ``root`` and the table versions that it names."""
     fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
     names = sorted(st.getPath().getName() for st in fs.listStatus(p)
-                   if st.getPath().getName().startswith(POINTER))
+                   if st.getPath().getName().startswith(POINTER)) if fs.exists(p) else []
     if not names:
-        return {}
+        return 0, {}
     text = read_text(spark, f"{root}/{names[-1]}")
-    return dict(item.split("=", 1) for item in (text or "").split(";") if item)
+    return int(names[-1].removeprefix(POINTER)), dict(item.split("=", 1) for item in (text or "").split(";") if item)
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Table name -> version of the newest pointer under ``root`` (empty when nothing is published)."""
+    return _newest(spark, root)[1]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

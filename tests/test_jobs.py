@@ -112,8 +112,9 @@ def test_maintenance_operators(spark):
     matches = spark.createDataFrame([(2,), (2,), (3,)], "k long")  # key 2 matched twice
     upd = update_where(target, matches, ["k"], {"n": F.lit(5)}, when=F.col("v") != "c")
     assert sorted(tuple(r) for r in upd.collect()) == [(1, "a", 0), (2, "b", 5), (3, "c", 0)]
-    first = update_first(target, F.col("n") == 0, [F.desc("k")], 2, {"v": F.lit("z")})
-    assert sorted(tuple(r) for r in first.collect()) == [(1, "a", 0), (2, "z", 0), (3, "z", 0)]
+    first = update_first(target.unionByName(target), ["k"], F.col("n") == 0, [F.desc("k")], 2, {"v": F.lit("z")})
+    assert sorted(tuple(r) for r in first.collect()) == [
+        (1, "a", 0), (1, "a", 0), (2, "z", 0), (2, "z", 0), (3, "z", 0), (3, "z", 0)]
 
 
 def test_publish_keeps_untouched_tables_and_orders_versions(spark, scratch):
