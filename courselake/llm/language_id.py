@@ -124,13 +124,14 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rat
     place = {name: k for k, name in enumerate(languages)}
     vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     weights = np.zeros((DIMENSIONS, len(languages)))
-    data = [(place[name], b, c / c.sum()) for name, b, c in examples if len(b)]
+    data = [(place[name], b, c) for name, b, c in examples if len(b)]
     kept = [d for i, d in enumerate(data) if i % 5 == 0]
     train = [d for i, d in enumerate(data) if i % 5] or data
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(len(train)):
-            label, buckets, share = train[i]
+            label, buckets, counts = train[i]
+            share = counts / counts.sum()
             mean = share @ vectors[buckets]
             wrong = _softmax(mean @ weights)
             wrong[label] -= 1
@@ -141,7 +142,7 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rat
     table[0] = 0
     model = LanguageModel(languages, table)
     if kept:
-        scores = np.array([share @ table[buckets, :-1] for _, buckets, share in kept])
+        scores = np.array([counts @ table[buckets, :-1] / counts.sum() for _, buckets, counts in kept])
         truth = np.array([label for label, _, _ in kept])
         rows = np.arange(len(kept))
         model.temperature = min(np.geomspace(0.02, 20, 60), key=lambda t: -np.log(
@@ -177,10 +178,16 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
                      pa.array([f[1].astype(np.int32) for f in found])], ["id", "lang", "buckets", "counts"])
 
     found = chosen.mapInArrow(run, "id string, lang string, buckets array<int>, counts array<int>").limit(4 * sample_rows)
-    table = found.toPandas()
-    table["size"] = table["counts"].map(sum)
-    table = table.sort_values(["id", "size"])
-    return fit([(r.lang, np.asarray(r.buckets), np.asarray(r.counts)) for r in table.itertuples()])
+    table = found.toArrow().combine_chunks()
+    if not table.num_rows:
+        return fit([])
+    # The examples stay views of the collected columns, which bounds the driver's memory by their size.
+    lists = [table.column(c).chunk(0) for c in ("buckets", "counts")]
+    ends = [x.offsets.to_numpy() for x in lists]
+    buckets, counts = (x.values.to_numpy() for x in lists)
+    names, keys = table.column("lang").to_pylist(), table.column("id").to_pylist()
+    order = sorted(range(table.num_rows), key=lambda i: (keys[i], ends[0][i + 1] - ends[0][i]))
+    return fit([(names[i], buckets[ends[0][i]:ends[0][i + 1]], counts[ends[1][i]:ends[1][i + 1]]) for i in order])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
