@@ -1,13 +1,10 @@
 """Streaming jobs over the interaction-log feed.
 
-* :func:`ingest_logs` appends on-time rows to a table partitioned by event
-  date and routes late rows (arrived more than an hour after the event) to
-  a side table; repeated log ids are dropped within the watermark (copies
-  arrive together). One query reads the feed once; every micro-batch writes
-  its own folders, which makes the outputs exactly-once across restarts.
-* :func:`stream_daily_usage` aggregates on-time rows per (event day, user,
-  session) with a one-hour watermark; the day's distinct users and
-  sessions are counted from those keys, with state bounded by the watermark.
+* :func:`ingest_logs` stores on-time rows and late rows (arrived more than an hour after the event)
+  in two tables partitioned by event date. A row counts as repeated only if its log id is stored
+  already, so files may arrive in any order, late or twice, and no row is lost.
+* :func:`stream_daily_usage` ingests the feed the same way and then writes one row for every day
+  that got new rows.
 """
 
 from __future__ import annotations
@@ -16,56 +13,63 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from courselake.functions.exprs import conform, utc_instant
+from courselake.functions.exprs import conform
+from courselake.plans.store import exists
 from courselake.session import run_concurrently, run_dir
-from courselake.streaming.common import batch_writer, read_feed, run_to_end
+from courselake.sources.raw import RAW_SCHEMAS
+from courselake.streaming.common import read_feed, run_to_end
 
 LATENESS = "1 hour"
+DAILY_COLUMNS = ("event_date date, actions bigint, total_duration_sec bigint, approx_active_users bigint, "
+                 "approx_sessions bigint")
 
 
-def _is_late(df: DataFrame) -> F.Column:
+def _is_late() -> F.Column:
     return F.col("received_at") > F.col("created_at") + F.expr(f"INTERVAL {LATENESS}")
 
 
-def _instant(c: str) -> F.Column:
-    # Watermarks need a TIMESTAMP instant; the wall-clock times are read as UTC.
-    return utc_instant(c)
+def _stored(spark: SparkSession, path: str, dates: list | None = None) -> DataFrame:
+    """Rows stored under ``path``, of the given event dates only; none where nothing is stored yet."""
+    schema = StructType([*RAW_SCHEMAS["interaction_logs"].fields, StructField("event_date", DateType()),
+                         StructField("batch_id", LongType())])
+    folders = [path] if dates is None else [os.path.join(path, f"event_date={d}") for d in dates]
+    folders = [f for f in folders if exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None, date_spread: int | None = 4) -> None:
+                max_files_per_trigger: int | None = None, date_spread: int = 4) -> None:
     """Run the ingest until the feed is drained (available-now), resuming from ``out_dir``'s checkpoint.
 
-    One streaming query reads and de-duplicates the feed once; each
-    micro-batch writes its on-time rows to ``logs/batch_id=N/event_date=D``
-    and its late rows to ``late_logs/batch_id=N``. A micro-batch that runs
-    again after a failure overwrites its own folders, so every row lands
-    exactly once. ``date_spread``: on-time rows are hash-spread over this
-    many writers per event date before the partitioned write, so a
-    micro-batch spanning many dates (a backfill) writes a few files per date
-    instead of one per task and date; ``None`` keeps the de-duplication
-    partitioning (a live feed whose micro-batches hold one or two dates).
+    A copy of a row has the same event date, so each micro-batch looks its log ids up only among the
+    stored rows of the dates that it touches. It writes to ``logs/event_date=D/batch_id=N`` and
+    ``late_logs/event_date=D/batch_id=N``; one that runs again after a failure ignores and replaces
+    its own folders, so every row lands exactly once. ``date_spread``: number of files that the rows
+    of one date are spread over.
     """
     feed = (read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
-            .withColumn("_arrived", _instant("received_at"))
-            .withWatermark("_arrived", LATENESS)
-            .dropDuplicatesWithinWatermark(["log_id"])
-            .drop("_arrived")
             .withColumn("event_date", F.to_date("created_at")))
 
+    def store_new(rows: DataFrame, path: str, batch_id: int, dates: list) -> None:
+        session = rows.sparkSession
+        known = _stored(session, path, dates).filter(F.col("batch_id") != batch_id).select("event_date", "log_id")
+        (rows.join(known, ["event_date", "log_id"], "left_anti").withColumn("batch_id", F.lit(batch_id))
+         .repartition("event_date", F.pmod(F.xxhash64("log_id"), F.lit(date_spread)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date", "batch_id").parquet(path))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        folder = f"batch_id={batch_id}"
-        on_time = rows.filter(~_is_late(rows))
-        if date_spread:
-            on_time = on_time.repartition("event_date", F.pmod(F.xxhash64("log_id"), F.lit(date_spread)))
-        late = rows.filter(_is_late(rows)).drop("event_date")
+        rows = batch.dropDuplicates(["log_id"]).persist()
         try:
+            # One value per calendar day in the batch.
+            dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
             run_concurrently([
-                lambda: on_time.write.mode("overwrite").partitionBy("event_date").parquet(
-                    os.path.join(out_dir, "logs", folder)),
-                lambda: late.write.mode("overwrite").parquet(os.path.join(out_dir, "late_logs", folder))],
+                lambda: store_new(rows.filter(~_is_late()), os.path.join(out_dir, "logs"), batch_id, dates),
+                lambda: store_new(rows.filter(_is_late()), os.path.join(out_dir, "late_logs"), batch_id, dates)],
                 workers=2)
         finally:
             rows.unpersist()
@@ -77,13 +81,9 @@ def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str |
 
 
 def ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(event_date, rows_written, rows_late) over the ingested tables."""
-    schema_logs = os.path.join(out_dir, "logs")
-    written = (spark.read.parquet(schema_logs).groupBy("event_date")
-               .agg(F.countDistinct("log_id").alias("rows_written")))
-    late_path = os.path.join(out_dir, "late_logs")
-    late = (spark.read.parquet(late_path).groupBy(F.to_date("created_at").alias("event_date"))
-            .agg(F.countDistinct("log_id").alias("rows_late")))
+    """(event_date, rows_written, rows_late) over the ingested tables, which hold every log id once."""
+    written, late = (_stored(spark, os.path.join(out_dir, name)).groupBy("event_date").agg(F.count("log_id").alias(column))
+                     for name, column in (("logs", "rows_written"), ("late_logs", "rows_late")))
     out = written.join(late, "event_date", "full").fillna(0, ["rows_written", "rows_late"])
     return conform(out, "event_date date, rows_written bigint, rows_late bigint")
 
@@ -97,49 +97,39 @@ def log_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_daily_usage(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> None:
-    """Per-day usage state, kept per (day, user, session), in update mode.
-
-    The streaming state holds one row per (event day, user, session) with
-    its action count and duration; the one-hour watermark evicts the rows
-    of a day once the day has closed, so the state never holds more than a
-    day or two. Each micro-batch's updated rows go to
-    ``out_dir/sessions/batch_id=N``; :func:`daily_usage_result` folds them
-    into one row per day, counting users and sessions from the keys.
+    """Drain the feed, then write each day that got rows since it was last written, once and whole.
+
+    ``through_batch`` in a day's row names the last micro-batch that it covers. A run that stopped
+    before writing its days is thus made good by the next one, and rows of an earlier day that
+    arrive later replace that day's row.
     """
-    feed = read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
-    on_time = (feed.filter(~_is_late(feed))
-               .withColumn("_event", _instant("created_at"))
-               .withWatermark("_event", LATENESS)
-               .dropDuplicatesWithinWatermark(["log_id"]))
-    per_session = (on_time.groupBy(F.window("_event", "1 day").alias("w"), "user_id", "session_id")
-                   .agg(F.count(F.lit(1)).alias("actions"),
-                        F.sum(F.coalesce(F.col("duration_sec").cast("bigint"), F.lit(0))).alias("duration"))
-                   .select(F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-                           .alias("event_date"), "user_id", "session_id", "actions", "duration"))
-    q = (per_session.writeStream.outputMode("update")
-         .foreachBatch(batch_writer(os.path.join(out_dir, "sessions")))
-         .option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "daily"))
-         .trigger(availableNow=True).start())
-    run_to_end(q)
+    ingest_logs(spark, source_dir, out_dir, glob, max_files_per_trigger)
+    logs = os.path.join(out_dir, "logs")
+    newest = _stored(spark, logs).groupBy("event_date").agg(F.max("batch_id").alias("newest"))
+    stale = newest.join(_daily(spark, out_dir), "event_date", "left").filter(
+        F.col("through_batch").isNull() | (F.col("newest") > F.col("through_batch")))
+    dates = [r.event_date for r in stale.select("event_date").collect()]
+    if not dates:
+        return
+    per_session = (_stored(spark, logs, dates).groupBy("event_date", "user_id", "session_id")
+                   .agg(F.count(F.lit(1)).alias("actions"), F.sum(F.col("duration_sec").cast("bigint")).alias("duration"),
+                        F.max("batch_id").alias("through_batch")))
+    (per_session.groupBy("event_date")
+     .agg(F.sum("actions").alias("actions"), F.coalesce(F.sum("duration"), F.lit(0)).alias("total_duration_sec"),
+          F.countDistinct("user_id").alias("approx_active_users"),
+          F.countDistinct("session_id").alias("approx_sessions"), F.max("through_batch").alias("through_batch"))
+     .repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(os.path.join(out_dir, "daily")))
+
+
+def _daily(spark: SparkSession, out_dir: str) -> DataFrame:
+    path, schema = os.path.join(out_dir, "daily"), f"{DAILY_COLUMNS}, through_batch bigint"
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def daily_usage_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per day from the latest emitted row of each (day, user, session).
-
-    The user and session columns are distinct counts of the state keys.
-    They are exact here; they keep the ``approx_`` names of the published
-    feed, whose consumers must only rely on them within 5 %.
-    """
-    rows = spark.read.parquet(os.path.join(out_dir, "sessions"))
-    latest = (rows.groupBy("event_date", "user_id", "session_id")
-              .agg(F.max(F.struct("batch_id", "actions", "duration")).alias("r"))
-              .select("event_date", "user_id", "session_id", "r.actions", "r.duration"))
-    daily = (latest.groupBy("event_date")
-             .agg(F.sum("actions").alias("actions"), F.sum("duration").alias("total_duration_sec"),
-                  F.countDistinct("user_id").alias("approx_active_users"),
-                  F.countDistinct("session_id").alias("approx_sessions")))
-    return conform(daily, "event_date date, actions bigint, total_duration_sec bigint, approx_active_users bigint, "
-                          "approx_sessions bigint")
+    """One row per day. The ``approx_`` columns are exact; readers may only rely on them within 5 %."""
+    return conform(_daily(spark, out_dir), DAILY_COLUMNS)
 
 
 def daily_usage_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from courselake.oracle import oracle_queries, run_reference
 from courselake.sources.raw import Tables
 from courselake.streaming import enrollment_feed, log_feed, submission_feed
+from tests.builders import log, make_tables
 from tests.compare import assert_same
 
 SQL = oracle_queries()
@@ -95,3 +96,24 @@ def test_enrollment_stream_exactly_once_with_redelivery(spark, sf001, scratch):
     enrollment_feed.stream_enrollments(spark, landing, out)
     cols, rows = run_reference(SQL["enrollment_stream"], sf001)
     assert_same(enrollment_feed.target_rows(spark, out), cols, rows, "enrollment_stream")
+
+
+def test_log_files_in_any_order_late_or_twice_lose_nothing(spark, sf001, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    files = split_feed(sf001, "interaction_logs", ["received_at", "log_id"], 3, landing)
+    for i, chosen in enumerate((files[2:], files[:1], files[2:], files[1:2])):
+        deliver(chosen, landing, suffix=f"-{i}")
+        log_feed.stream_daily_usage(spark, landing, out)
+    cols, rows = run_reference(SQL["log_stream_ingest"], sf001)
+    assert_same(log_feed.ingest_summary(spark, out), cols, rows, "log_stream_ingest")
+    whole = log_feed.daily_usage_stream(spark, sf001, os.path.join(scratch, "whole"))
+    assert_same(log_feed.daily_usage_result(spark, out), whole.columns, whole.collect())
+
+
+def test_feed_whose_rows_are_all_late(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    rows = [log(i, 1, "2026-01-01 10:00:00", received="2026-01-02 10:00:00") for i in (1, 2, 2)]
+    make_tables(spark, interaction_logs=rows).logs_all.write.parquet(landing)
+    log_feed.stream_daily_usage(spark, landing, out, glob="*.parquet")
+    assert [tuple(r)[1:] for r in log_feed.ingest_summary(spark, out).collect()] == [(0, 2)]
+    assert log_feed.daily_usage_result(spark, out).count() == 0
