@@ -14,8 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from courselake.operators import catalog, certificates, forum, progress, recommend, reports, rules, usage
-from courselake.plans import entities, jobs, rebuild
+from courselake.operators import catalog, certificates, forum, insight, progress, recommend, reports, rules, usage
+from courselake.plans import applied, course_changes, entities, jobs, rebuild
 from courselake.session import build_session
 from courselake.streaming import enrollment_feed, log_feed, submission_feed
 
@@ -43,6 +43,8 @@ QUERIES = {fn.__name__: fn for fn in (
     recommend.recommend_courses, recommend.has_recommendations,
     jobs.enroll_batch, jobs.submit_batch, jobs.grade_batch, jobs.autograde_quizzes, jobs.issue_certificates,
     jobs.drop_failing, jobs.cohort_assignment, jobs.cascade_delete_courses, jobs.post_forum_batch,
+    insight.quiz_item_analysis, insight.course_engagement, insight.courses_taken_together,
+    insight.catalog_filter_counts,
     entities.dataset_overview, entities.column_overview,
 )}
 
@@ -55,6 +57,19 @@ WRITING_JOBS = {
     "daily-usage": log_feed.daily_usage_stream,
     "route-submissions": submission_feed.submission_stream,
     "insert-enrollments": enrollment_feed.enrollment_stream,
+    "enroll": applied.enroll_batch,
+    "submit": applied.submit_batch,
+    "grade": applied.grade_batch,
+    "autograde": applied.autograde_quizzes,
+    "certify": applied.issue_certificates,
+    "drop-failing": applied.drop_failing,
+    "assign-cohorts": applied.cohort_assignment,
+    "delete-archived": applied.cascade_delete_courses,
+    "post-forum": applied.post_forum_batch,
+    "recommend": applied.recommend_courses,
+    "publish-courses": course_changes.publish_courses,
+    "delete-modules": course_changes.delete_modules,
+    "insert-missing-submissions": course_changes.insert_missing_submissions,
 }
 
 

@@ -60,11 +60,13 @@ def recommendation_frame(t, top_n: int = 5) -> DataFrame:
     return top.withColumn("score", recommendation_score("popularity"))
 
 
+RECOMMENDED = "student_id bigint, course_id bigint, rank int, popularity bigint, score decimal(5,4)"
+
+
 def recommend_courses(src, data_dir=None, top_n: int = 5) -> DataFrame:
     """Up to ``top_n`` recommended courses per student with popularity and score."""
     t = as_tables(src, data_dir)
-    return conform(recommendation_frame(t, top_n),
-                   "student_id bigint, course_id bigint, rank int, popularity bigint, score decimal(5,4)")
+    return conform(recommendation_frame(t, top_n), RECOMMENDED)
 
 
 def publish_recommendations(src, data_dir=None, root: str = None, top_n: int = 5,
@@ -73,7 +75,8 @@ def publish_recommendations(src, data_dir=None, root: str = None, top_n: int = 5
     from courselake.functions.ranking import next_ids
     from courselake.plans import store
     t = as_tables(src, data_dir)
-    recs = recommendation_frame(t, top_n)
+    store.publish(t.spark, root, {"new_recommendations": recommendation_frame(t, top_n)})
+    recs = store.read_table(t.spark, root, "new_recommendations")
     new_rows = (next_ids(recs, ["student_id", "rank"], t.recommendations, "recommendation_id")
                 .select("recommendation_id", "student_id", "course_id",
                         F.lit(REASON).alias("reason"), "score", F.lit("Shown").alias("status"),
