@@ -68,7 +68,7 @@ def post_thread_depth(src, data_dir=None, checkpoint_every: int = 2) -> DataFram
     state = posts.select(
         "post_id", "thread_id",
         F.coalesce("parent_post_id", "post_id").alias("anc"),
-        F.when(F.col("parent_post_id").isNull(), 0).otherwise(1).alias("d"),
+        F.when(F.col("parent_post_id").isNull(), 0).otherwise(1).cast("bigint").alias("d"),
         F.col("parent_post_id").isNull().alias("done"),
         F.lit(False).alias("broken"))
     total = posts.count()

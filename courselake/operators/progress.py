@@ -232,7 +232,9 @@ def pending_by_instructor(src, data_dir=None) -> DataFrame:
     """Per instructor: gradable rows and those still waiting (no grade, status exactly 'Submitted')."""
     t = as_tables(src, data_dir)
     pending = F.col("grade_id").isNull() & (F.col("status") == F.lit("Submitted"))
-    out = (gradable_rows(t).groupBy("instructor_id")
+    # Only ids are needed, so feedback texts stay out of the shuffle.
+    rows = _submission_context(t).join(t.once("grades", "grade_id", "submission_id"), "submission_id", "left")
+    out = (rows.groupBy("instructor_id")
            .agg(F.count(F.lit(1)).alias("total"),
                 F.sum(F.when(pending, 1).otherwise(0)).alias("pending")))
     return conform(out, "instructor_id bigint, total bigint, pending bigint")

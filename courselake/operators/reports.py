@@ -85,7 +85,7 @@ def report_instructor_activity(src, data_dir=None) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("courses_owned"),
                        F.coalesce(F.sum("n_assign"), F.lit(0)).alias("assignments_created"),
                        F.sum(F.col("g_sum") * weight).alias("w_sum"),
-                       F.coalesce(F.sum(F.col("g_cnt") * weight), F.lit(0)).alias("w_cnt")))
+                       F.coalesce(F.sum(F.col("g_cnt").cast("decimal(19,0)") * weight), F.lit(0)).alias("w_cnt")))
     students = (t.enrollments_all.select("course_id", "student_id").join(courses, "course_id")
                 .groupBy("instructor_id").agg(F.countDistinct("student_id").alias("students_taught")))
     out = (instructors.join(per_course, "instructor_id", "left").join(students, "instructor_id", "left")
@@ -118,24 +118,17 @@ def report_assignment_submission(src, data_dir=None) -> DataFrame:
 def report_usage_daily(src, data_dir=None) -> DataFrame:
     """Per event date: active users, sessions, actions, total and mean duration (null as 0).
 
-    Only the action count and duration sum depend on repeats, so only the
-    narrow (log_id, created_at, duration) rows are de-duplicated; distinct
-    users and sessions come from the raw log as (date, user) and (date,
-    session) pairs, which combine map-side before the shuffle.
+    The log is read and de-duplicated once and summed per (date, user,
+    session); every column comes from those few rows.
     """
     t = as_tables(src, data_dir)
-    day = F.to_date("created_at").alias("event_date")
-    actions = (t.once("interaction_logs", "log_id", "created_at", "duration_sec")
-               .groupBy(day)
-               .agg(F.count(F.lit(1)).alias("total_actions"),
-                    F.sum(F.coalesce(F.col("duration_sec").cast("bigint"), F.lit(0))).alias("total_duration_sec")))
-    raw = t.logs_all
-    users = (raw.filter(F.col("user_id").isNotNull()).select(day, "user_id").distinct()
-             .groupBy("event_date").agg(F.count(F.lit(1)).alias("active_users")))
-    sessions = (raw.select(day, "session_id").distinct()
-                .groupBy("event_date").agg(F.count(F.lit(1)).alias("sessions")))
-    out = (actions.join(users, "event_date", "left").join(sessions, "event_date", "left")
-           .fillna(0, ["active_users", "sessions"])
+    visits = (t.once("interaction_logs", "log_id", "created_at", "user_id", "session_id", "duration_sec")
+              .groupBy(F.to_date("created_at").alias("event_date"), "user_id", "session_id")
+              .agg(F.count(F.lit(1)).alias("actions"),
+                   F.sum(F.coalesce(F.col("duration_sec").cast("bigint"), F.lit(0))).alias("duration")))
+    out = (visits.groupBy("event_date")
+           .agg(F.countDistinct("user_id").alias("active_users"), F.countDistinct("session_id").alias("sessions"),
+                F.sum("actions").alias("total_actions"), F.sum("duration").alias("total_duration_sec"))
            .withColumn("avg_action_sec",
                        mean_half_away("total_duration_sec", "total_actions", dtype="decimal(8,2)")))
     return conform(out, "event_date date, active_users bigint, sessions bigint, total_actions bigint, "

@@ -23,6 +23,8 @@ def oracle_queries() -> dict[str, str]:
             if name.endswith(".sql"):
                 with open(os.path.join(folder, name), encoding="utf-8") as fh:
                     out[name[:-4]] = fh.read()
+    # Validation reports the same summary.
+    out["validate_entities"] = out["rule_summary"]
     return out
 
 
