@@ -48,17 +48,17 @@ def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str |
     A copy of a row has the same event date, so each micro-batch looks its log ids up only among the
     stored rows of the dates that it touches. It writes to ``logs/event_date=D/batch_id=N`` and
     ``late_logs/event_date=D/batch_id=N``; one that runs again after a failure ignores and replaces
-    its own folders, so every row lands exactly once. ``date_spread``: number of files that the rows
-    of one date are spread over.
+    its own folders, so every row lands exactly once. ``date_spread``: number of files that the on-time
+    rows of one date are spread over; late rows are few and take one.
     """
     feed = (read_feed(spark, source_dir, "interaction_logs", glob, max_files_per_trigger)
             .withColumn("event_date", F.to_date("created_at")))
 
-    def store_new(rows: DataFrame, path: str, batch_id: int, dates: list) -> None:
+    def store_new(rows: DataFrame, path: str, batch_id: int, dates: list, spread: int) -> None:
         session = rows.sparkSession
         known = _stored(session, path, dates).filter(F.col("batch_id") != batch_id).select("event_date", "log_id")
         (rows.join(known, ["event_date", "log_id"], "left_anti").withColumn("batch_id", F.lit(batch_id))
-         .repartition("event_date", F.pmod(F.xxhash64("log_id"), F.lit(date_spread)))
+         .repartition("event_date", F.pmod(F.xxhash64("log_id"), F.lit(spread)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(path))
 
@@ -68,8 +68,9 @@ def ingest_logs(spark: SparkSession, source_dir: str, out_dir: str, glob: str |
             # One value per calendar day in the batch.
             dates = [r.event_date for r in rows.select("event_date").distinct().collect()]
             run_concurrently([
-                lambda: store_new(rows.filter(~_is_late()), os.path.join(out_dir, "logs"), batch_id, dates),
-                lambda: store_new(rows.filter(_is_late()), os.path.join(out_dir, "late_logs"), batch_id, dates)],
+                lambda: store_new(rows.filter(~_is_late()), os.path.join(out_dir, "logs"), batch_id, dates,
+                                  date_spread),
+                lambda: store_new(rows.filter(_is_late()), os.path.join(out_dir, "late_logs"), batch_id, dates, 1)],
                 workers=2)
         finally:
             rows.unpersist()
