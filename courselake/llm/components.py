@@ -13,25 +13,29 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
     ``links`` holds undirected links between long ids; repeats, self-links and either direction are
     fine, rows with a null end are ignored. Each step hangs the neighbours of a node below its
-    smallest neighbour, so the number of links never grows and the depth halves; all counting is
-    done by map-side combined minima, so a node with very many links needs no task of its own.
+    smallest neighbour, so the number of links never grows and the depth halves, until every
+    component is a star around its smallest node. All counting is done by map-side combined
+    aggregates, so a node with very many links needs no task of its own.
     """
-    edges = staged(_oriented(links.select(F.col(left).cast("long").alias("a"), F.col(right).cast("long").alias("b"))),
-                   "links")
-    seen = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if tuple(state) == seen:
-            # A state that a whole round leaves as it was is a forest of stars.
-            parents = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(parents)
-        seen = tuple(state)
-        edges = staged(_small_star(_large_star(edges)), "links")
+    pairs = links.select(F.col(left).cast("long").alias("a"), F.col(right).cast("long").alias("b"))
+    edges = staged(_oriented(pairs).distinct(), "links")
+    while not _all_stars(edges):
+        edges = staged(_small_star(_large_star(edges)).distinct(), "links")
+    centres = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(centres)
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether no node hangs below two others, or below one while others hang below it."""
+    ends = F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below")),
+                            F.struct(F.col("v").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below"))))
+    nodes = edges.select(ends).groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return nodes.where("above > 1 or above = 1 and below = 1").count() == 0
 
 
 def _oriented(pairs: DataFrame) -> DataFrame:
-    """Links as (u, v) with u > v, once each."""
-    return pairs.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    """Links as (u, v) with u > v."""
+    return pairs.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
-    edges = _oriented(pairs)
+    edges = _oriented(pairs).distinct()
     lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
     moved = edges.join(lowest, "u").select(F.col("v").alias("a"), F.col("low").alias("b"))
     return _oriented(moved.unionByName(lowest.select(F.col("u").alias("a"), F.col("low").alias("b"))))

@@ -39,7 +39,7 @@ def plan_partitions(sample: np.ndarray, total: int, max_distance: int) -> list[P
     sample = sample if len(sample) > 1 else np.arange(2, dtype=np.uint64)
     order = _correlated_order(sample)
     a, b = np.triu_indices(len(sample), 1) if len(sample) <= 1500 else np.random.default_rng(0).integers(
-        0, len(sample), (2, 1_000_000))
+        0, len(sample), (2, 250_000), np.int32)
     differ = (sample[a] ^ sample[b])[a != b]
     pairs = total * (total - 1) / 2
     best: tuple[float, list[Partition]] | None = None
