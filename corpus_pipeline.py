@@ -22,15 +22,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash_neardup.simhash_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """One document of every near-duplicate group: the one with the smallest id, those without an id last.
+
+    Rows are told apart by a number of their own, so of a repeated row one is kept, and rows that
+    share an id but not their text are judged each.
+    """
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash_neardup.simhash_groups(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item. Only the text decides, so it is the key, whatever the ids are."""
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    leaks = decontamination.contaminated(keyed, read_table(spark, sf_dir, "benchmark"), "_key")
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +48,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with how many copies and words of each."""
-    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies", "taken")
-    return docs.join(taken, "doc_id")
+    """The documents that the mix takes, each in one row, with how many copies and words of it.
+
+    Id and text together are the key, so documents without an id or with a shared one are drawn each.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    taken = mixing.mix_sources(keyed, "_key").where("copies > 0").groupBy(F.col("doc_id").alias("_key")).agg(
+        F.max("copies").alias("copies"), F.max("taken").alias("taken"))
+    return keyed.join(taken, "_key").select(*docs.columns, "copies", "taken")
 
 
 STAGES = [
