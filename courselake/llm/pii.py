@@ -1,9 +1,11 @@
 """Removes personal data and the words that give it away.
 
-Addresses, card and phone numbers are found by pattern. Other words near them can disclose them as
-well: co-occurrence over the whole corpus tells how much of the information about a protected value
-a word carries (pointwise mutual information over the value's own information content). Words above
-the disclosure threshold are generalised to their kind, those that give away everything are removed.
+Addresses, card and phone numbers are found by pattern. Other words of the document can disclose them
+as well: co-occurrence over the whole corpus tells how much of the information about a protected value
+a word carries (pointwise mutual information over the value's own information content). Most values
+are rare, so the parts that they share with others count too: the name and the domain of an address,
+the leading digits of a number. Words above the disclosure threshold are generalised to their kind,
+those that give away everything are removed.
 Everything is built-in SQL functions.
 """
 
@@ -24,12 +26,11 @@ PATTERNS = {
 }
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 TERM = "term"
-WORD = r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]++(?=[^\p{L}\p{N}])"
 _SPLIT = r"[^\p{L}\p{N}]+"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches as (start, end, value), in code points: the lengths of matches and of the texts between add up."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.filter(F.zip_with(found, F.split(text, pattern, -1), lambda value, before: F.struct(
@@ -69,53 +70,79 @@ def _tagged(spans: Column, kind: str) -> Column:
                                                  s["value"].alias("value"), F.lit(0.0).alias("disclosure")))
 
 
+def _entities(span: Column) -> Column:
+    """The value and the parts of it that others share."""
+    value, digits = F.lower(span["value"]), _digits(span["value"])
+    name = F.regexp_replace(F.substring_index(value, "@", 1), "[^a-z]+$", "")
+    shared = F.when(span["kind"] == "email", F.array(F.concat(name, F.lit("@")), F.concat(F.lit("@"), F.substring_index(value, "@", -1))))
+    shared = shared.when(span["kind"] == "ip", F.array(F.concat(F.lit("ip "), F.substring_index(value, ".", 3))))
+    shared = shared.when(span["kind"] == "card", F.array(F.concat(F.lit("card "), F.substring(digits, 1, 6))))
+    shared = shared.otherwise(F.array(F.concat(F.lit("phone "), F.regexp_replace(digits, "[0-9]{4}$", ""))))
+    return F.concat(F.array(value), F.filter(shared, lambda e: e != "@"))
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.array_distinct(F.split(F.lower(text), _SPLIT)), lambda w: w != "")
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 60,
                        contexts: int = 3, generalise_at: float = 0.8, remove_at: float = 0.999) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``spans`` (kind, start, end, value, disclosure) of every document.
 
     Spans come by kind (email, ip, card, phone, term), then by start; offsets are code points, ends
-    exclusive. A term is a word within ``reach`` characters of a protected value, seen with it in at
-    least ``contexts`` different surroundings (so copies of one text prove nothing), whose disclosure
-    reaches ``generalise_at``. From ``remove_at`` on it has the value ``null`` and is to be removed
-    altogether. Null texts count as empty; rows that repeat an id are told apart by their text.
+    exclusive. A term is a word anywhere in a document with a protected value whose disclosure of the
+    value, or of a part that it shares with others, reaches ``generalise_at``. It must have been seen
+    with it in at least ``contexts`` documents that differ within ``reach`` characters of the value (so
+    copies of one text prove nothing), and more often than chance explains. From ``remove_at`` on it has
+    the value ``null`` and is to be removed altogether. Null texts count as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text")).withColumn("text", text)
+    terms = rows.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("with_term")).where(F.col("with_term") >= contexts)
     for kind, pattern in PATTERNS.items():
         rows = rows.withColumn(kind, _tagged(_checked(matches(F.col("text"), pattern), kind), kind))
     rows = rows.withColumn("base", F.concat(*PATTERNS))
-    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
-    around = F.transform("base", lambda s: F.struct(
-        F.lower(s["value"]).alias("entity"), s["start"].alias("start"), s["end"].alias("end"),
-        F.greatest(s["start"] - reach, F.lit(0)).alias("from"),
-        F.substring(padded, F.greatest(s["start"] - reach, F.lit(0)) + 1, s["end"] - s["start"] + 2 * reach).alias("near")))
-    base = staged(rows.select("doc_id", F.xxhash64("text").alias("text_hash"), "base", around.alias("around")), "personal")
-
-    near = base.select("doc_id", "text_hash", "base", F.inline("around")).withColumn("surrounding", F.xxhash64("near"))
-    words = near.withColumn("word", F.explode(matches(F.col("near"), WORD))).select(
-        "doc_id", "text_hash", "entity", "surrounding", "base", F.lower("word.value").alias("term"), F.col("word.value").alias("value"),
-        (F.col("from") + F.col("word.start") - 1).alias("start"), (F.col("from") + F.col("word.end") - 1).alias("end"))
-    words = staged(words.where(~F.exists("base", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))).drop("base"),
-                   "near_words")
-    documents = F.count_distinct("doc_id", "text_hash")
-    joint = words.groupBy("entity", "term").agg(documents.alias("both"), F.count_distinct("surrounding").alias("seen")).where(
-        F.col("seen") >= contexts)
-    entities = near.groupBy("entity").agg(documents.alias("with_entity"))
-    terms = rows.select(F.explode(F.array_distinct(F.split(F.lower("text"), _SPLIT))).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("with_term"))
+    around = F.transform("base", lambda s: F.struct(_entities(s).alias("entities"), F.xxhash64(F.substring(
+        F.col("text"), F.greatest(s["start"] - reach, F.lit(0)) + 1, s["end"] - s["start"] + 2 * reach)).alias("surrounding")))
+    base = staged(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), "base",
+                              around.alias("around"), F.when(F.size("base") > 0, F.col("text")).alias("text")), "personal")
     total = F.lit(float(base.count()))
+
+    near = base.select("row", F.inline("around")).select("row", "surrounding", F.explode("entities").alias("entity"))
+    near = near.groupBy("row", "entity").agg(F.min("surrounding").alias("surrounding"))
+    entities = near.groupBy("entity", "surrounding").agg(F.count(F.lit(1)).alias("n")).groupBy("entity").agg(
+        F.sum("n").alias("with_entity"), F.count(F.lit(1)).alias("seen")).where(F.col("seen") >= contexts).drop("seen")
+    held = near.join(entities, "entity").groupBy("row").agg(
+        F.collect_list(F.struct("entity", "with_entity", "surrounding")).alias("held"))
+    pairs = staged(base.select("row", "text").join(held, "row").select("row", "held", F.explode(_words(F.col("text"))).alias("term")).join(
+        terms, "term").select("row", "term", "with_term", F.inline("held")), "pairs")
+    joint = pairs.groupBy("entity", "term", "surrounding").agg(
+        F.count(F.lit(1)).alias("n"), F.first("with_entity").alias("with_entity"), F.first("with_term").alias("with_term"))
+    joint = joint.groupBy("entity", "term").agg(
+        F.sum("n").alias("both"), F.count(F.lit(1)).alias("seen"), F.first("with_entity").alias("with_entity"),
+        F.first("with_term").alias("with_term")).where(F.col("seen") >= contexts)
     # Information about the entity that the term carries, as a share of all there is.
     share = F.log(F.col("both") * total / (F.col("with_entity") * F.col("with_term"))) / F.log(total / F.col("with_entity") + 1e-12)
-    telling = joint.join(entities, "entity").join(terms, "term").withColumn("disclosure", share).where(
-        F.col("disclosure") >= generalise_at).select("entity", "term", "disclosure")
-    told = words.join(telling, ["entity", "term"]).groupBy("doc_id", "text_hash", "start", "end", "value").agg(
-        F.max("disclosure").alias("disclosure"))
-    told = told.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct(
-        "start", "end", F.when(F.col("disclosure") < remove_at, F.col("value")).alias("value"), "disclosure"))).alias("terms"))
-    told = told.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), F.transform("terms", lambda s: F.struct(
-        F.lit(TERM).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        s["disclosure"].alias("disclosure"))).alias("terms"))
-    return base.join(told, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), "left").select(
+    # Chernoff's bound on meeting so often by chance must be below one in all documents.
+    expected = F.col("with_entity") * F.col("with_term") / total
+    surprise = F.col("seen") * F.log(F.col("seen") / expected) - F.col("seen") + expected
+    telling = joint.withColumn("disclosure", share).where(
+        (F.col("disclosure") >= generalise_at) & (F.col("seen") > expected) & (surprise >= F.log(total))).select("entity", "term", "disclosure")
+    told = pairs.join(telling, ["entity", "term"]).groupBy("row", "term").agg(F.max("disclosure").alias("disclosure"))
+    told = told.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("telling"))
+
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("telling"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    found = F.transform(matches(F.col("text"), pattern), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+        F.try_element_at("telling", F.lower(s["value"])).alias("disclosure")))
+    free = F.filter(found, lambda t: t["disclosure"].isNotNull() & ~F.exists(
+        "base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    named = F.transform(free, lambda s: F.struct(
+        F.lit(TERM).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
+        F.when(s["disclosure"] < remove_at, s["value"]).alias("value"), s["disclosure"].alias("disclosure")))
+    marked = base.select("row", "text", "base").join(told, "row").select("row", named.alias("terms"))
+    return base.select("row", "doc_id", "text_hash", "base").join(marked, "row", "left").select(
         "doc_id", "text_hash", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.concat("base", "terms")).alias("spans"))
 
 

@@ -59,3 +59,22 @@ def test_words_that_give_a_person_away_are_masked(spark):
     assert clean[2] == "note 2 from [NAME] w2: written to [EMAIL] about v2 the thing"
     assert {i: t for i, t in clean.items() if i >= 10} == {i: t for i, t in rows if i >= 10}
     assert pii.sanitise(docs).columns == docs.columns and pii.sanitise(docs.limit(0)).count() == 0
+
+
+def test_words_far_from_addresses_seen_once_are_masked(spark, sf001):
+    # A made-up company and addresses, put into stored documents.
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text")
+    chosen = {r.doc_id: r.text for r in docs.where("length(text) > 500").orderBy("doc_id").limit(12).collect()}
+    told = {i: f"Quorvex {t} from p{i}x@quorvex-mail.test {t[:80]} of Quorvex." for i, t in chosen.items()}
+    both = docs.where(~F.col("doc_id").isin(list(chosen))).unionByName(
+        spark.createDataFrame([*told.items(), (-1, "Quorvex without an address")], docs.schema))
+    clean = {r.doc_id: r.text for r in pii.sanitise(both, remove_at=2.0).where(F.col("doc_id").isin([-1, *chosen])).collect()}
+    assert clean.pop(-1) == "Quorvex without an address"
+    assert all(t.startswith("[NAME] ") and t.endswith(" of [NAME].") and "from [EMAIL] " in t for t in clean.values())
+
+
+def test_copies_of_one_text_disclose_nothing(spark):
+    # A made-up address for the test.
+    rows = [(i, f"Ysolde {'x ' * 50} is at ys@mail.test {'y ' * 50} in copy") for i in range(9)] + [(100 + i, f"some {i} text") for i in range(200)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where(F.exists("spans", lambda s: s["kind"] == pii.TERM)).count() == 0
