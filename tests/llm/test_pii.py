@@ -78,3 +78,11 @@ def test_copies_of_one_text_disclose_nothing(spark):
     rows = [(i, f"Ysolde {'x ' * 50} is at ys@mail.test {'y ' * 50} in copy") for i in range(9)] + [(100 + i, f"some {i} text") for i in range(200)]
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     assert found.where(F.exists("spans", lambda s: s["kind"] == pii.TERM)).count() == 0
+
+
+def test_a_name_is_masked_at_any_distance_from_the_address(spark):
+    # A made-up name and address for the test.
+    far = "some thing " * 30
+    rows = [(i, f"Zoltan {far}{i} is at zk@mail.test {i} {far}by Zoltan.") for i in range(6)] + [(10 + i, f"{far}{i} is at by") for i in range(200)]
+    clean = pii.sanitise(spark.createDataFrame(rows, "doc_id long, text string"), remove_at=2.0).where("doc_id < 6").collect()
+    assert {r.text for r in clean} == {f"[NAME] {far}{i} is at [EMAIL] {i} {far}by [NAME]." for i in range(6)}
