@@ -51,6 +51,10 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.transform(letters, bits), F.lit(0.0), lambda a, b: a + b)
 
 
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -2)
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
     text = F.coalesce("url", F.lit(""))
     return urls.withColumns({
@@ -58,7 +62,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
         "depth": F.regexp_count("path", F.lit("/+[^/]")),
         "digit_ratio": F.regexp_count(text, F.lit("[0-9]")) / F.greatest(F.length(text), F.lit(1)),
         "entropy": _entropy(text), "parameters": F.regexp_count(text, F.lit("[?&][^=&#]+=")),
-        "hyphens": F.regexp_count("host", F.lit("-")), "suffix": F.substring_index("host", ".", -2)})
+        "hyphens": F.regexp_count("host", F.lit("-")), "suffix": _suffix(F.col("host"))})
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules=RULES, sample_rows: int = 20_000,
@@ -66,8 +70,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` of every URL.
 
     ``rule`` is null and the trees decide where no rule fits. They are trained on at most
-    ``sample_rows`` rule-decided URLs, so the suffix table that scoring looks up has at most that
-    many rows. Null URLs and URLs without ``://`` have an empty host and path. If the rules decide
+    ``sample_rows`` rule-decided URLs; how often a suffix was seen and blocked comes from all of them. Null URLs and URLs without ``://`` have an empty host and path. If the rules decide
     nothing, or all alike, there is nothing to learn and the rest gets that one verdict (else ``allow``).
     """
     urls = pages.select(pages[id_col].alias("page_id"), pages[url_col].alias("url")).withColumns(
@@ -80,11 +83,14 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     if not seen or blocked in (0, seen):
         only = F.lit("block" if blocked else "allow")
         return judged.select("page_id", "host", "path", "rule", F.coalesce("known", only).alias("verdict"))
-    suffixes = labelled.groupBy("suffix").agg(F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
-                                              ((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"))
+    decided = urls.where("decided is not null").select(
+        _suffix(F.col("host")).alias("suffix"), (F.col("decided.verdict") == "block").cast("double").alias("label"))
+    suffixes = staged(decided.groupBy("suffix").agg(
+        F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
+        ((F.sum("label") + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked")), "suffixes")
 
     def vectors(rows: DataFrame) -> DataFrame:
-        known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_seen": 0.0, "suffix_blocked": 0.5})
+        known = rows.join(suffixes, "suffix", "left").fillna({"suffix_seen": 0.0, "suffix_blocked": 0.5})
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(known)
 
     # Each URL is also shown as one of an unknown suffix; else the trees would learn suffixes alone.

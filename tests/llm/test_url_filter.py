@@ -45,3 +45,12 @@ def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, None), (1, None), (2, "http://a.net/")], "page_id long, url string")
     assert [r.verdict for r in judge_urls(pages).collect()] == ["allow"] * 3
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_suffixes_outside_the_training_sample_count(spark):
+    rules = (("block", "test/b"), ("allow", "test/a"))
+    rows = [f"http://h.s{i}.test/{'ba'[i % 2]}{k}" for i in range(100, 400) for k in range(4)] + [f"http://h.s{i}.test/c5" for i in range(100, 400)]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    new = judge_urls(pages, rules=rules, sample_rows=150, trees=5).where("rule is null").collect()
+    right = sum(r.verdict == ("allow" if int(r.host[3:6]) % 2 else "block") for r in new)
+    assert len(new) == 300 and right == 300
