@@ -17,27 +17,25 @@ from pyspark.sql import functions as F
 from courselake.llm.common import read_table, staged
 from courselake.llm.partition_router import Router, fit_router
 
-#: Vectors of a partition, and queries, that one task compares.
-BLOCK, QUERIES = 8192, 131072
-_PART_ROWS, _MOST_PARTS = 1024, 64
+#: Vectors of a partition that one task reads, and queries that it holds.
+BLOCK, QUERIES = 1 << 20, 8192
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _routers(points: DataFrame, sample: int, k: int, recall: float) -> dict[int, Router]:
+def _routers(points: DataFrame, sample: int, k: int, recall: float, parts: int) -> dict[int, Router]:
     """A router for each length of vectors, fitted on at most ``sample`` distinct vectors in all."""
-    sizes = {r.length: r.n for r in points.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
+    by_length: dict[int, list] = {r.length: [] for r in points.select("length").distinct().collect()}
     chosen = points.where("copy = 1").orderBy(F.xxhash64("vector"), "id").limit(sample).select("vector").toArrow()
-    by_length: dict[int, list] = {length: [] for length in sizes}
     for vector in chosen.column("vector").to_pylist():
         by_length[len(vector)].append(vector)
     routers = {}
     for length, vectors in by_length.items():
-        wanted = min(sizes[length] // _PART_ROWS, len(vectors) // (4 * k), _MOST_PARTS)
-        parts = 1 << max(0, wanted.bit_length() - 1)
-        routers[length] = fit_router(np.array(vectors, np.float64).reshape(-1, length), parts, k, recall)
+        # A power of two, and enough vectors in each to hold a search's results several times.
+        count = 1 << max(0, min(len(vectors) // (8 * k), parts).bit_length() - 1)
+        routers[length] = fit_router(np.array(vectors, np.float64).reshape(-1, length), count, k, recall)
     return routers
 
 
@@ -69,36 +67,47 @@ def _dealt(vectors: DataFrame, routers: dict[int, Router], held: dict[tuple[int,
     return vectors.select("id", "vector", "length").mapInArrow(deal, f"id long, vector {kind}, length int, part int")
 
 
-def _best(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> pa.RecordBatch:
-    """The ``k`` points with the largest inner product for each query, other than itself."""
-    rows, columns = [], []
-    size = np.abs(points).sum(1).max()
-    for i in range(0, len(queries), 256):
-        products = queries[i:i + 256] @ points.T
-        own = query_ids[i:i + 256, None] == ids
-        products[own] = -np.inf
-        least = np.partition(products, -k, 1)[:, -k, None] if len(ids) > k else -np.inf
-        # The fast product may differ in the last digits, so whatever comes close is computed again.
-        close = products >= least - 1e-12 * size * np.abs(queries[i:i + 256]).max(1, keepdims=True)
-        at, column = np.nonzero(close & ~own)
-        rows.append(at + i)
-        columns.append(column)
-    row, column = np.concatenate(rows), np.concatenate(columns)
-    scores = np.concatenate([(queries[row[i:i + 65536]] * points[column[i:i + 65536]]).sum(1) for i in range(0, len(row), 65536)] or [[]])
-    order = np.lexsort((ids[column], -scores, row))
-    row, column, scores = row[order], column[order], scores[order]
-    first = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return pa.RecordBatch.from_arrays([pa.array(query_ids[row[first]]), pa.array(ids[column[first]]), pa.array(scores[first].astype(np.float64))],
-                                      ["query_id", "vec_id", "score"])
+class Search:
+    """Some queries and the ``k`` nearest points that each has met so far."""
+
+    def __init__(self, queries: np.ndarray, ids: np.ndarray, k: int):
+        self.queries, self.ids, self.k = queries, ids, k
+        self.row, self.point, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def meet(self, points: np.ndarray, ids: np.ndarray) -> None:
+        """Rank more points; each point must come once, and a query doesn't meet itself."""
+        size = np.abs(points).sum(1).max()
+        rows, columns, scores = [self.row], [self.point], [self.score]
+        for i in range(0, len(self.queries), 256):
+            some = self.queries[i:i + 256]
+            products = some @ points.T
+            own = self.ids[i:i + 256, None] == ids
+            products[own] = -np.inf
+            least = np.partition(products, -self.k, 1)[:, -self.k, None] if len(ids) > self.k else -np.inf
+            # The fast product may differ in the last digits, so whatever comes close is computed again.
+            row, column = np.nonzero((products >= least - 1e-12 * size * np.abs(some).max(1, keepdims=True)) & ~own)
+            rows.append(row + i)
+            columns.append(ids[column])
+            scores.extend((some[row[j:j + 65536]] * points[column[j:j + 65536]]).sum(1) for j in range(0, len(row), 65536))
+        row, point, score = map(np.concatenate, (rows, columns, scores))
+        order = np.lexsort((point, -score, row))
+        row = row[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < self.k
+        self.row, self.point, self.score = row[first], point[order][first], score[order][first]
+
+    def result(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(self.ids[self.row]), pa.array(self.point), pa.array(self.score)],
+                                          ["query_id", "vec_id", "score"])
 
 
 def nearest_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", every: int = 20, k: int = 20,
-                    recall: float = 0.95, sample: int = 8192) -> DataFrame:
+                    recall: float = 0.95, sample: int = 8192, parts: int = 32) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
     Queries are the rows whose id is divisible by ``every``; all other rows are candidates, the query
     itself isn't. Nearness is the inner product in double precision, ties go to the smaller id. A
-    search visits as many partitions as held-out vectors of the ``sample`` needed for ``recall``.
+    search visits as many of the ``parts`` partitions as held-out vectors of the ``sample`` needed for
+    ``recall``; every vector is indexed.
 
     Vectors that are null, empty, zero or hold null or non-finite numbers take no part, nor do rows
     without an id. Of rows that repeat an id, one vector counts. Only vectors of equal length are
@@ -114,13 +123,13 @@ def nearest_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     copies = Window.partitionBy("vector").orderBy("id")
     points = staged(once(rows).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1), "points")
-    routers = _routers(points, sample, k, recall)
+    routers = _routers(points, sample, k, recall, parts)
     dealt = _dealt(points, routers)
     held = {(r.length, r.part): r.n for r in dealt.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).collect()}
     queries = staged(_dealt(once(rows.where(F.col("id") % every == 0)).where(F.col("length").isin(list(routers))), routers, held, k), "queries")
     asked = {(r.length, r.part): r.n for r in queries.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n")).collect()}
 
-    # Large partitions are compared in blocks, and so are many queries to one: at most 64 rows for each length of vectors.
+    # Large partitions are split into blocks, and many queries to one into groups. A row for each partition.
     spark = vectors.sparkSession
     shares = F.broadcast(spark.createDataFrame(
         [(*key, -(-n // BLOCK), -(-asked[key] // QUERIES)) for key, n in held.items() if key in asked],
@@ -131,29 +140,33 @@ def nearest_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         df = df.join(shares, ["length", "part"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col(own)).cast("int")).withColumn(
             "other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         block, group = ("other", "own") if query else ("own", "other")
-        return df.select("length", "part", F.col(block).alias("block"), F.col(group).alias("group"), F.lit(query).alias("query"), "id", "vector")
+        return df.select("length", "part", F.col(block).alias("block"), F.col(group).alias("group"), F.lit(not query).alias("point"), "id", "vector")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted: the points of a block, then its queries; only the points are held."""
-        key, points, ids = None, [], []
+        """Rows come sorted: a group of queries, then the points of a block; only the queries are held."""
+        key, held, search = None, [], None
         for batch in batches:
             keys = np.stack([batch.column(i).cast(pa.int32()).to_numpy(zero_copy_only=False) for i in range(5)], 1)
-            starts = np.concatenate([[0], np.nonzero((keys[1:] != keys[:-1]).any(1))[0] + 1, [len(keys)]]) if len(keys) else [0]
+            starts = np.concatenate([[0], np.nonzero((keys[1:] != keys[:-1]).any(1))[0] + 1, [len(keys)]])
             for start, stop in zip(starts[:-1], starts[1:]):
-                found, matrix = batch.column(5).slice(start, stop - start).to_numpy(), _matrix(batch.column(6).slice(start, stop - start))
+                if stop == start:
+                    continue
                 if key != (own := tuple(keys[start, :4])):
-                    key, points, ids = own, [], []
-                if keys[start, 4]:
-                    if ids:
-                        points, ids = [np.concatenate(points)], [np.concatenate(ids)]
-                        yield _best(matrix, found, points[0], ids[0], k)
-                else:
-                    points.append(matrix)
-                    ids.append(found)
+                    if search:
+                        yield search.result()
+                    key, held, search = own, [], None
+                found = _matrix(batch.column(6).slice(start, stop - start)), batch.column(5).slice(start, stop - start).to_numpy()
+                if not keys[start, 4]:
+                    held.append(found)
+                elif held:
+                    search = search or Search(*map(np.concatenate, zip(*held)), k)
+                    search.meet(*found)
+        if search:
+            yield search.result()
 
     both = spread(dealt, "blocks", "groups", False).unionByName(spread(queries, "groups", "blocks", True))
     place = ["length", "part", "block", "group"]
-    found = both.repartition(*place).sortWithinPartitions(*place, "query").mapInArrow(compare, "query_id long, vec_id long, score double")
+    found = both.repartition(*place).sortWithinPartitions(*place, "point").mapInArrow(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

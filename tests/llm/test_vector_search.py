@@ -27,7 +27,7 @@ def test_odd_vectors_and_copies_equal_all_pairs(spark):
     rows += [(2000, None), (2020, [0.0] * 8), (2040, [float("nan")] * 8), (2060, [None] * 8), (2080, []), (2100, [1.0, 2.0]), (2101, [3.0, 1.0])]
     table = spark.createDataFrame([(i, v, 1, 2) for i, v in rows] + [(*rows[3], 1, 2), (*rows[20], 1, 2), (None, [1.0] * 8, 1, 2)],
                                   "vec_id long, embedding array<double>, id int, length int")
-    assert found(vector_search.nearest_vectors(table)) == {q: best for q, best in plain(rows).items() if best}
+    assert found(vector_search.nearest_vectors(table, parts=1)) == {q: best for q, best in plain(rows).items() if best}
     assert vector_search.nearest_vectors(table.limit(0)).count() == 0
 
 
@@ -37,12 +37,11 @@ def test_split_blocks_give_the_same_result(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 90)
     monkeypatch.setattr(vector_search, "QUERIES", 10)
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    assert found(vector_search.nearest_vectors(table)) == plain(rows)
+    assert found(vector_search.nearest_vectors(table, parts=1)) == plain(rows)
 
 
-def test_recall_through_learned_partitions(spark, data_root, monkeypatch):
+def test_recall_through_learned_partitions(spark, data_root):
     """Nine of ten neighbours are found, in stored vectors without clusters and in clustered ones that need few partitions."""
-    monkeypatch.setattr(vector_search, "_PART_ROWS", 100)
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(40, 16))
     clustered = [(i, (centres[i % 40] + rng.normal(0, 0.2, 16)).tolist()) for i in range(6000)]
