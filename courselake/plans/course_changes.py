@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courselake.functions.exprs import conform, is_value
 from courselake.functions.ranking import next_ids
 from courselake.operators.progress import access_pairs
+from courselake.operators.rules import keep_module_failures
 from courselake.plans import store
 from courselake.session import run_dir
 from courselake.sources.raw import as_tables
@@ -72,6 +73,52 @@ def delete_modules(src, data_dir=None, root: str | None = None) -> DataFrame:
     return conform(decided, "module_id bigint, course_id bigint, instructor_id bigint, outcome string")
 
 
+def delete_modules_together(src, data_dir=None, root: str | None = None, wanted: DataFrame | None = None) -> DataFrame:
+    """Delete a batch of modules (by default all without materials) as a whole or not at all.
+
+    One published course that would lose its last module refuses the batch, and the modules are
+    written as they were. Returns the courses that refuse it, with how many of their modules it names.
+    """
+    t = as_tables(src, data_dir)
+    root = root or run_dir(t.spark, "delete_modules_together")
+    if wanted is None:
+        wanted = t.modules.filter(F.size("materials") == 0)
+    store.publish(t.spark, root, {"refusing_courses": keep_module_failures(t, wanted)})
+    refusing = store.read_table(t.spark, root, "refusing_courses")
+    left = t.modules.join(wanted.select("module_id"), "module_id", "left_anti") if refusing.isEmpty() else t.modules
+    store.publish(t.spark, root, {"modules": left})
+    return conform(refusing, "course_id bigint, deleted_modules bigint")
+
+
+# The materials that every module gets: heading, type and last part of the address, in order.
+STANDARD_MATERIALS = [("Lecture Slides", "Slide", "slides"), ("Reading Material", "Document", "reading"), ("Video Lecture", "Video", "video"),
+                      ("Practice Exercises", "Document", "exercises"), ("Reference Link", "Link", "reference")]
+
+
+def materials_expand(src, data_dir=None, root: str | None = None, as_of: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Give every module its standard materials, besides those it has, and write the modules.
+
+    Each module row builds its own list, so the cross with the materials is no join. New ids continue
+    after the largest stored one: five for each module id.
+    """
+    t = as_tables(src, data_dir)
+    root = root or run_dir(t.spark, "materials")
+    largest = t.modules.select(F.explode("materials.material_id").alias("id")).agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    smallest = t.modules.agg(F.min("module_id")).scalar()
+    count = len(STANDARD_MATERIALS)
+    new = F.array(*(F.struct(
+        (F.col("_largest") + (F.col("module_id") - F.col("_smallest")) * count + i).alias("material_id"),
+        F.concat(F.lit(f"{heading}: "), "title").alias("title"), F.lit(kind).alias("material_type"),
+        F.concat(F.lit("/course/"), "course_id", F.lit("/module/"), "module_id", F.lit(f"/{slug}")).alias("content_url"),
+        F.lit(i).alias("order_index"), F.lit(as_of).cast("timestamp_ntz").alias("created_at"))
+        for i, (heading, kind, slug) in enumerate(STANDARD_MATERIALS, 1)))
+    modules = t.modules.withColumn("_largest", largest).withColumn("_smallest", smallest).withColumn("_new", new)
+    store.publish(t.spark, root, {"modules": modules.withColumn("materials", F.concat(F.coalesce("materials", F.array()), "_new")).select(
+        *t.modules.columns)})
+    added = store.read_table(t.spark, root, "modules").select("module_id", F.explode(F.slice("materials", -count, count)).alias("m"))
+    return conform(added.select("module_id", "m.*"), "module_id bigint, order_index int, title string, material_type string, content_url string")
+
+
 def insert_missing_submissions(src, data_dir=None, root: str | None = None,
                                as_of: str = "2026-03-01 00:00:00") -> DataFrame:
     """Add a first submission for every assignment that a student with access hasn't handed in.

@@ -18,6 +18,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courselake.session import run_concurrently
+
 POINTER = "_CURRENT-"
 
 
@@ -63,12 +65,15 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partit
     Returns the new version name.
     """
     version = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> None:
         writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{root}/v={version}/{name}")
+
+    run_concurrently([lambda item=item: write(*item) for item in tables.items()])
     while True:
         # The state to build on and the pointer's number are taken only now, so a change that was
         # published while the tables were being written stays visible.

@@ -1,8 +1,10 @@
 """Refusal reasons and ordering of the batch jobs on hand-built rows."""
 
+import os
 from decimal import Decimal
 
-from courselake.plans import jobs
+from courselake.plans import applied, course_changes, jobs, store
+from courselake.sources.raw import Tables
 from tests.builders import assignment, course, d, enrollment, grade, log, make_tables, submission, ts, user
 
 
@@ -69,3 +71,52 @@ def test_grade_reasons_and_winner(spark):
     rows = jobs.grade_batch(t).collect()
     assert [(r.submission_id, r.grade_id, r.score, r.submission_status) for r in rows] == [
         (500, 3, Decimal("9.50"), "Rejected")]
+
+
+def test_refused_grades_leave_the_table_and_the_next_job_reads_it(spark, scratch):
+    t = make_tables(spark, users=[user(1), user(2), user(100, "Instructor")], courses=[course(1)], assignments=[assignment(11, 1)],
+                    enrollments=[enrollment(1, 1, 1)], submissions=[submission(101, 11, 1, "Submitted"), submission(102, 11, 2, "Submitted")],
+                    grades=[grade(1, 101, "5.00", by=100), grade(2, 101, "7.00", by=100, when="2026-02-01 00:00:00"),
+                            grade(3, 101, "9.00", by=2, when="2026-03-01 00:00:00"), grade(4, 102, "9.00", by=100)])
+    root = os.path.join(scratch, "grades")
+    jobs.publish_grade_batch(t, root=root)
+    assert [(r.grade_id, r.submission_id) for r in store.read_table(spark, root, "grades").collect()] == [(2, 101)]
+    assert {(r.grade_id, r.outcome) for r in store.read_table(spark, root, "refused_grades").collect()} == {
+        (3, "grader_not_staff"), (4, "not_enrolled")}
+    after = t.with_tables(**{n: store.read_table(spark, root, n) for n in ("grades", "submissions")})
+    more = make_tables(spark, grades=[grade(9, 101, "8.00", when="2026-04-01 00:00:00"), grade(10, 101, "99.00", when="2026-05-01 00:00:00")])
+    jobs.publish_grade_batch(after, root=root, requests=more.grades)
+    assert [r.grade_id for r in store.read_table(spark, root, "grades").collect()] == [9]
+
+
+def test_updated_recommendations_feed_the_next_job(spark, data_root, scratch):
+    data, root = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "status")
+    jobs.bounded_status_update(spark, data, root=root)
+    t = Tables(spark, data)
+    written = store.read_table(spark, root, "recommendations")
+    assert written.schema == t.recommendations.schema
+    assert applied.recommend_courses(t.with_tables(recommendations=written)).count() > 0
+
+
+def test_modules_go_together_or_not_at_all(spark, scratch):
+    def module(mid, cid, materials=()):
+        return {"module_id": mid, "course_id": cid, "title": "m", "order_index": mid, "materials": list(materials)}
+
+    t = make_tables(spark, courses=[course(1), course(2), course(3, status="Draft")],
+                    modules=[module(1, 1), module(2, 1), module(3, 2), module(4, 2), module(5, 3)])
+    root = os.path.join(scratch, "modules")
+    wanted = t.modules.where("module_id in (1, 2, 3, 5)")
+    assert [tuple(r) for r in course_changes.delete_modules_together(t, root=root, wanted=wanted).collect()] == [(1, 2)]
+    assert store.read_table(spark, root, "modules").count() == 5
+    assert course_changes.delete_modules_together(t, root=root, wanted=wanted.where("module_id <> 2")).count() == 0
+    assert sorted(r.module_id for r in store.read_table(spark, root, "modules").collect()) == [2, 4]
+
+
+def test_new_materials_join_the_stored_ones(spark, scratch):
+    root, old = os.path.join(scratch, "materials"), {"material_id": 70, "title": "old", "material_type": "Link", "order_index": 1}
+    t = make_tables(spark, modules=[{"module_id": 7, "course_id": 3, "title": "Sets", "order_index": 1, "materials": [old]},
+                                    {"module_id": 9, "course_id": 3, "title": "Maps", "order_index": 2, "materials": []}])
+    got = course_changes.materials_expand(t, root=root)
+    assert got.count() == 10 and got.where("title = 'Reference Link: Sets'").first().content_url == "/course/3/module/7/reference"
+    ids = [m.material_id for r in store.read_table(spark, root, "modules").collect() for m in r.materials]
+    assert len(ids) == len(set(ids)) == 11 and 70 in ids

@@ -5,9 +5,10 @@ import shutil
 
 import pyarrow.parquet as pq
 
+from courselake.operators.usage import gap_sessions
 from courselake.oracle import oracle_queries, run_reference
 from courselake.sources.raw import Tables
-from courselake.streaming import enrollment_feed, log_feed, submission_feed
+from courselake.streaming import enrollment_feed, log_feed, session_feed, submission_feed
 from tests.builders import log, make_tables
 from tests.compare import assert_same
 
@@ -117,3 +118,48 @@ def test_feed_whose_rows_are_all_late(spark, scratch):
     log_feed.stream_daily_usage(spark, landing, out, glob="*.parquet")
     assert [tuple(r)[1:] for r in log_feed.ingest_summary(spark, out).collect()] == [(0, 2)]
     assert log_feed.daily_usage_result(spark, out).count() == 0
+
+
+def test_sessions_stay_open_across_batches_and_restarts(spark, sf001, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    files = split_feed(sf001, "interaction_logs", ["received_at", "log_id"], 4, landing)
+    deliver(files[:2], landing)
+    session_feed.stream_sessions(spark, landing, out, max_files_per_trigger=1)
+    first = {(r.user_id, r.session_start) for r in session_feed.session_rows(spark, out).collect()}
+    deliver(files[2:], landing)
+    session_feed.stream_sessions(spark, landing, out, max_files_per_trigger=1)
+    session_feed.stream_sessions(spark, landing, out, close=True)
+    t = Tables(spark, sf001)
+    on_time = t.logs_all.where("received_at <= created_at + INTERVAL 1 HOUR")
+    want = gap_sessions(t.with_tables(interaction_logs=on_time))
+    got = session_feed.session_rows(spark, out)
+    assert_same(got, want.columns, want.collect())
+    assert 0 < len(first) < got.count() and first <= {(r.user_id, r.session_start) for r in got.collect()}
+    late = spark.read.parquet(os.path.join(out, "late_logs"))
+    assert sorted(r.log_id for r in late.collect()) == sorted(
+        r.log_id for r in t.logs_all.where("received_at > created_at + INTERVAL 1 HOUR").select("log_id").distinct().collect())
+
+
+def test_a_pause_of_exactly_the_gap_continues_a_session(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i, rows in enumerate([[log(1, 1, "2026-01-01 10:00:00.500000"), log(2, None, "2026-01-01 10:10:00")],
+                              [log(3, 1, "2026-01-01 10:30:00.500000"), log(3, 1, "2026-01-01 10:30:00.500000")],
+                              [log(4, 1, "2026-01-01 11:00:00.500001")]]):
+        make_tables(spark, interaction_logs=rows).logs_all.coalesce(1).write.mode("append").parquet(landing)
+        session_feed.stream_sessions(spark, landing, out, glob="*.parquet", close=i == 2)
+    assert sorted((r.session_start.minute, r.actions, r.length_sec) for r in session_feed.session_rows(spark, out).collect()) == [
+        (0, 1, 0), (0, 2, 1800)]
+
+
+def test_a_day_is_written_once_for_each_batch_that_adds_to_it(spark, sf001, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    files = split_feed(sf001, "interaction_logs", ["received_at", "log_id"], 2, landing)
+    for i in range(2):
+        deliver(files[i:i + 1], landing)
+        log_feed.stream_daily_usage(spark, landing, out)
+        deliver(files[i:i + 1], landing, suffix="-again")
+        log_feed.stream_daily_usage(spark, landing, out)
+    parts = spark.read.parquet(os.path.join(out, "usage"))
+    shared = {r.event_date for r in parts.where("batch_id = 0").collect()} & {r.event_date for r in parts.where("batch_id = 2").collect()}
+    assert parts.where("batch_id in (1, 3)").count() == 0
+    assert parts.count() == log_feed.daily_usage_result(spark, out).count() + len(shared)
