@@ -14,10 +14,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from courselake.operators import catalog, certificates, forum, insight, progress, recommend, reports, rules, usage
-from courselake.plans import applied, course_changes, entities, jobs, rebuild
+from courselake.operators import catalog, certificates, enrollment_insight, forum, insight, progress, recommend, reports, rules, usage
+from courselake.plans import applied, consistency, course_changes, deletion, entities, jobs, rebuild
 from courselake.session import build_session
-from courselake.streaming import enrollment_feed, log_feed, submission_feed
+from courselake.streaming import enrollment_feed, log_feed, session_feed, submission_feed
 
 # Read-only queries and dry-run jobs: (spark, data_dir) -> DataFrame.
 QUERIES = {fn.__name__: fn for fn in (
@@ -44,7 +44,7 @@ QUERIES = {fn.__name__: fn for fn in (
     jobs.enroll_batch, jobs.submit_batch, jobs.grade_batch, jobs.autograde_quizzes, jobs.issue_certificates,
     jobs.drop_failing, jobs.cohort_assignment, jobs.cascade_delete_courses, jobs.post_forum_batch,
     insight.quiz_item_analysis, insight.course_engagement, insight.courses_taken_together,
-    insight.catalog_filter_counts,
+    insight.catalog_filter_counts, enrollment_insight.first_open_course, enrollment_insight.above_average_enrollment,
     entities.dataset_overview, entities.column_overview,
 )}
 
@@ -69,6 +69,12 @@ WRITING_JOBS = {
     "recommend": applied.recommend_courses,
     "publish-courses": course_changes.publish_courses,
     "delete-modules": course_changes.delete_modules,
+    "delete-modules-together": course_changes.delete_modules_together,
+    "expand-materials": course_changes.materials_expand,
+    "clean-copy": consistency.consistent_snapshot,
+    "add-checked": consistency.apply_rules,
+    "delete-obsolete": deletion.delete_cascade,
+    "sessions": session_feed.session_stream,
     "insert-missing-submissions": course_changes.insert_missing_submissions,
 }
 

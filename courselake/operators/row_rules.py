@@ -49,14 +49,9 @@ def _own_rules(judged: Tables, tables: Iterable[str]) -> list[DataFrame]:
     """Domain, range, pattern and length rules: one pass over each entity."""
     found = []
     for entity in _entities(tables):
-        failing = [F.when(condition(), rule) for rule, _, condition in rules._checks().get(entity, [])]
-        for rule, limit in rules.LENGTH_LIMITS:
-            table, column = rule.split(".")
-            if {"options": "question_options"}.get(table, table) == entity:
-                failing.append(F.when(F.length(column) > limit, rule))
-        if failing:
-            found.append(entity_rows(judged, entity).select(F.lit(table_of(entity)).alias("table_name"), "row_id", F.explode(
-                F.filter(F.array(*failing), lambda r: r.isNotNull())).alias("rule_id")))
+        if failing := rules.own_conditions(entity):
+            broken = F.filter(F.array(*(F.when(condition, rule) for rule, condition in failing)), lambda r: r.isNotNull())
+            found.append(entity_rows(judged, entity).select(F.lit(table_of(entity)).alias("table_name"), "row_id", F.explode(broken).alias("rule_id")))
     return found
 
 

@@ -241,19 +241,28 @@ FOREIGN_KEYS = [
 
 
 def rule_foreign_keys(src, data_dir=None) -> DataFrame:
-    """Rows whose non-null reference names no row: (rule_id, entity, row_id, missing_value)."""
+    """Rows whose non-null reference names no row: (rule_id, entity, row_id, missing_value).
+
+    Each table is read once for all its references. Their distinct values are compared with the ids
+    of all targets in one anti-join, and only the few missing ones go back to their rows.
+    """
     t = as_tables(src, data_dir)
-    parts = []
+    columns: dict[str, list[Column]] = {}
+    targets = {}
     for rid, entity, col, target, tcol in FOREIGN_KEYS:
-        refs = (entity_frame(t, entity, once=False).select(F.col(ID_COLUMN[entity]).alias("row_id"),
-                                               F.col(col).alias("missing_value"))
-                .filter(F.col("missing_value").isNotNull()))
-        targets = entity_frame(t, target, once=False).select(F.col(tcol).alias("missing_value"))
-        missing = refs.join(targets, "missing_value", "left_anti")
-        parts.append(missing.select(F.lit(rid).alias("rule_id"), F.lit(entity).alias("entity"), "row_id",
-                                    "missing_value"))
-    out = reduce(DataFrame.unionByName, parts).distinct()
-    return conform(out, "rule_id string, entity string, row_id bigint, missing_value bigint")
+        columns.setdefault(entity, []).append(F.struct(F.lit(rid).alias("rule_id"), F.lit(target).alias("target"),
+                                                       F.col(col).alias("missing_value")))
+        targets[target] = tcol
+    refs = reduce(DataFrame.unionByName, [
+        entity_frame(t, entity, once=False).select(F.lit(entity).alias("entity"), F.col(ID_COLUMN[entity]).alias("row_id"),
+                                                   F.inline(F.array(*refs)))
+        for entity, refs in columns.items()]).filter("missing_value IS NOT NULL")
+    known = reduce(DataFrame.unionByName, [
+        entity_frame(t, target, once=False).select(F.lit(target).alias("target"), F.col(tcol).alias("missing_value"))
+        for target, tcol in targets.items()])
+    missing = refs.select("target", "missing_value").distinct().join(known, ["target", "missing_value"], "left_anti")
+    return conform(refs.join(missing, ["target", "missing_value"]).distinct(),
+                   "rule_id string, entity string, row_id bigint, missing_value bigint")
 
 
 # ---------------------------------------------------------------------------
@@ -274,6 +283,16 @@ LENGTH_LIMITS = [
 _LENGTH_ENTITY = {"options": "question_options"}
 
 
+def own_conditions(entity: str) -> list[tuple[str, Column]]:
+    """(rule id, failing condition) of the checks and length limits that read one row of ``entity`` alone."""
+    found = [(rid, condition()) for rid, _, condition in _checks().get(entity, [])]
+    for rid, limit in LENGTH_LIMITS:
+        table, col = rid.split(".")
+        if _LENGTH_ENTITY.get(table, table) == entity:
+            found.append((rid, F.length(col) > limit))
+    return found
+
+
 def rule_not_null(src, data_dir=None) -> DataFrame:
     """Text values longer than the declared size (trailing blanks count): (rule_id, entity, row_id, length)."""
     t = as_tables(src, data_dir)
@@ -456,9 +475,13 @@ def violations(src, data_dir=None, include_unique: bool = True) -> DataFrame:
     belongs to.
     """
     t = as_tables(src, data_dir)
-    parts = [rule_checks(t).select("rule_id", "entity", "row_id"),
-             rule_foreign_keys(t).select("rule_id", "entity", "row_id"),
-             rule_not_null(t).select("rule_id", "entity", "row_id")]
+    own = []
+    for entity in ID_COLUMN:
+        if failing := own_conditions(entity):
+            broken = F.filter(F.array(*(F.when(c, rid) for rid, c in failing)), lambda r: r.isNotNull())
+            own.append(entity_frame(t, entity, once=False).select(
+                F.explode(broken).alias("rule_id"), F.lit(entity).alias("entity"), F.col(ID_COLUMN[entity]).alias("row_id")))
+    parts = [reduce(DataFrame.unionByName, own).distinct(), rule_foreign_keys(t).select("rule_id", "entity", "row_id")]
     if include_unique:
         parts.append(rule_unique(t).select("rule_id", "entity", "row_id"))
     single_entity = {"rule_course_owner": "courses", "rule_enroll_student": "enrollments",
