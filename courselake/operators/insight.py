@@ -90,7 +90,21 @@ def course_engagement(src, data_dir=None) -> DataFrame:
                         "students bigint, silent_students bigint")
 
 
-def courses_taken_together(src, data_dir=None, top_n: int = 5) -> DataFrame:
+def _pairs_per_student(taken: DataFrame, block: int) -> DataFrame:
+    """(a, b): every pair of courses of one student, a < b.
+
+    A student's courses are dealt into blocks of about ``block``, and each pair of blocks is joined under
+    a key of its own, so one student with very many courses keeps many tasks busy instead of one.
+    """
+    blocks = taken.groupBy("student_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    dealt = taken.join(blocks, "student_id").withColumn("own", F.pmod(F.xxhash64("course_id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    left = dealt.select("student_id", F.col("own").alias("block_a"), F.col("other").alias("block_b"), F.col("course_id").alias("a"))
+    right = dealt.select("student_id", F.col("other").alias("block_a"), F.col("own").alias("block_b"), F.col("course_id").alias("b"))
+    return left.join(right, ["student_id", "block_a", "block_b"]).filter("a < b").select("a", "b")
+
+
+def courses_taken_together(src, data_dir=None, top_n: int = 5, block: int = 1000) -> DataFrame:
     """For every course, the ``top_n`` others whose students overlap most (shared / students of either).
 
     Each student contributes the pairs of their own courses, every pair once; counts are combined before
@@ -99,8 +113,7 @@ def courses_taken_together(src, data_dir=None, top_n: int = 5) -> DataFrame:
     t = as_tables(src, data_dir)
     taken = enrolled_pairs(t).select("student_id", "course_id").distinct()
     sizes = taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("students"))
-    shared = (taken.withColumnRenamed("course_id", "a").join(taken.withColumnRenamed("course_id", "b"), "student_id")
-              .filter("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    shared = (_pairs_per_student(taken, block).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
               .join(sizes.toDF("a", "students_a"), "a").join(sizes.toDF("b", "students_b"), "b")
               .withColumn("similarity", F.col("shared") / (F.col("students_a") + F.col("students_b") - F.col("shared"))))
     both_ways = shared.select(

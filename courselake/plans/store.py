@@ -29,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
     try:
@@ -80,7 +80,7 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], partit
         number, merged = _newest(spark, root)
         merged |= {name: version for name in tables}
         tmp = f"{root}/_pointer-{version}.tmp"
-        _write_text(spark, tmp, ";".join(f"{k}={v}" for k, v in sorted(merged.items())))
+        write_text(spark, tmp, ";".join(f"{k}={v}" for k, v in sorted(merged.items())))
         fs, src = _fs(spark, tmp)
         _, dst = _fs(spark, f"{root}/{POINTER}{number + 1:012d}")
         if not fs.exists(dst) and fs.rename(src, dst):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from courselake.functions.exprs import conform
 from courselake.plans import store
 from courselake.session import run_dir
+from courselake.sources.raw import RAW_SCHEMAS
 from courselake.streaming.common import read_feed, run_to_end
 
 
@@ -29,10 +30,20 @@ def first_per_pair(batch: DataFrame) -> DataFrame:
             .select("student_id", "course_id", "f.enrollment_id", "f.enroll_date", "f.status"))
 
 
+def bucket_count(spark: SparkSession, out_dir: str, source_dir: str, glob: str, rows_per_bucket: int = 1_000_000) -> int:
+    """Number of buckets of the target, fixed when it is created: one for every million rows then waiting, 8 at least."""
+    path = os.path.join(out_dir, "_buckets")
+    if not store.exists(spark, path):
+        waiting = spark.read.schema(RAW_SCHEMAS["enrollments"]).option("pathGlobFilter", glob).parquet(source_dir).count()
+        store.write_text(spark, path, str(max(8, -(-waiting // rows_per_bucket))))
+    return int(store.read_text(spark, path))
+
+
 def stream_enrollments(spark: SparkSession, source_dir: str, out_dir: str, glob: str | None = None,
-                       max_files_per_trigger: int | None = None, buckets: int = 64) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Insert the feed into ``out_dir/target`` until drained; resumes from the checkpoint."""
     target = os.path.join(out_dir, "target")
+    buckets = bucket_count(spark, out_dir, source_dir, glob or "enrollments*.parquet")
     feed = read_feed(spark, source_dir, "enrollments", glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -60,7 +60,7 @@ def test_new_posts_join_the_stored_ones(spark, scratch):
 
 def test_a_slow_publish_keeps_what_was_published_meanwhile(spark, scratch, monkeypatch):
     root, rows = os.path.join(scratch, "snap"), spark.range(1)
-    write, inner = store._write_text, []
+    write, inner = store.write_text, []
 
     def meanwhile(*args):
         if not inner:
@@ -68,7 +68,7 @@ def test_a_slow_publish_keeps_what_was_published_meanwhile(spark, scratch, monke
             store.publish(spark, root, {"b": rows})
         write(*args)
 
-    monkeypatch.setattr(store, "_write_text", meanwhile)
+    monkeypatch.setattr(store, "write_text", meanwhile)
     store.publish(spark, root, {"a": rows})
     assert set(store.current_versions(spark, root)) == {"a", "b"}
 
