@@ -116,9 +116,11 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     component. An empty table gives an empty result.
     """
     prints = staged(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    codes = staged(prints.groupBy("code").agg(F.min("doc_id").alias("node")).where("node is not null"), "codes")
+    # Fingerprints are linked, not ids, so documents without an id connect others as well.
+    codes = staged(prints.groupBy("code").agg(F.min("doc_id").alias("lowest")).withColumn("node", F.col("code")), "codes")
     found = connected_components(linked_codes(codes, max_distance), "a", "b")
-    named = codes.join(found, "node", "left").select("code", F.coalesce("component", "node").alias("component_id"))
+    known = codes.join(found, "node", "left").select("code", "lowest", F.coalesce("component", "node").alias("component"))
+    named = known.join(known.groupBy("component").agg(F.min("lowest").alias("component_id")), "component").select("code", "component_id")
     return prints.join(named, "code", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 

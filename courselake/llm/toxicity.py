@@ -144,7 +144,8 @@ def find_cues(texts: list[list[str]], toxic: np.ndarray, contexts: int = 12, lif
 def fit_field(texts: list[str], toxic: np.ndarray, prior: float | None = None, steps: int = 60, reach: int = 7) -> ToxicityModel:
     """Fit the field on windows of ``2 * reach + 1`` tokens around cues and at random places, then calibrate it.
 
-    ``prior`` is the share of toxic texts in the labelled data, where the sample has another.
+    ``prior`` is the share of toxic texts in the labelled data, where the sample has another. Texts
+    without any word teach nothing but that share.
     """
     model = ToxicityModel()
     if len(texts) == 0 or toxic.min() == toxic.max():
@@ -160,6 +161,10 @@ def fit_field(texts: list[str], toxic: np.ndarray, prior: float | None = None, s
             part = tokens[max(0, at - reach):at + reach + 1]
             windows.append(part)
             marks.append([label and t in cues for t in part])
+    if not windows:
+        share = prior or toxic.mean()
+        model.offset = float(np.log(share / (1 - share)))
+        return model
     number = {t: i for i, t in enumerate({t: None for w in windows for t in w})}
     table = np.array([token_features(t) for t in number]).reshape(-1, 4)
     which = np.array([number[t] for w in windows for t in w], int)

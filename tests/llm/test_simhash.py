@@ -1,3 +1,5 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 import xxhash
@@ -66,3 +68,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 90)] + [(500, i) for i in range(501, 700)] + [(3, 3), (None, 4), (11, 10)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()))
     assert got == {i: 10 for i in range(10, 91)} | {i: 500 for i in range(500, 700)}
+
+
+def test_a_document_without_id_links_two_others(spark):
+    # Made-up fingerprints: the middle one differs by three bits from either end.
+    codes = spark.createDataFrame([(1, 0b111000), (None, 0), (2, 0b000111), (3, 0b11111 << 40), (None, 0b1111 << 50)], "doc_id long, code long")
+    with mock.patch.object(near, "fingerprints", lambda *_: codes):
+        rows = near.simhash_groups(codes).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 1), (1, 1), (2, 1), (3, 3)]

@@ -41,3 +41,10 @@ def test_spans_cover_whole_tokens_and_odd_texts_have_scores(spark):
     assert [r.score > 0.5 for r in tox.score_toxicity(docs, model).collect()] == [False, True, True, False]
     untrained = tox.train_toxicity_model(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert tox.score_toxicity(docs.limit(0), untrained).count() == 0
+
+
+def test_labelled_texts_without_a_word(spark):
+    docs = spark.createDataFrame([(1, "..."), (2, ""), (3, None), (4, "some words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    model = tox.train_toxicity_model(docs, labels)
+    assert all(0 < r.score < 0.5 for r in tox.score_toxicity(docs, model).collect())
