@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from courselake.llm.common import read_table
 
@@ -30,3 +32,23 @@ def test_repeated_rows_and_missing_ids(spark, sf001):
     assert item not in {r.text for r in clean.collect()} and {(r.doc_id, r.text) for r in clean.collect()} >= {(3, texts[5]), (None, texts[3])}
     mixed = corpus_pipeline.mix_to_target_weights(spark, docs, sf001).collect()
     assert len(mixed) == len(docs.collect()) and {(r.doc_id, r.text) for r in mixed} == {tuple(r) for r in rows}
+
+
+def test_documents_with_any_columns_pass_every_stage(spark, sf001):
+    names = ["score", "accepted", "lang_pred", "whole_text", "_id", "_hash", "_spans", "_key", "_row", "copies", "taken", "a.b"]
+    docs = read_table(spark, sf001, "documents").where("doc_id < 300")
+    docs = docs.select("text", *(F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names), "doc_id", "lang", "source", "n_chars")
+    for name, stage in corpus_pipeline.STAGES:
+        out = corpus_pipeline.staged(stage(spark, docs, sf001), "stage")
+        last = name == corpus_pipeline.STAGES[-1][0]
+        kept = [c for c in docs.columns if not last or c not in ("copies", "taken")]
+        assert out.columns == kept + ["copies", "taken"] * last
+        assert out.count() > 0 and all(r[n] == f"{n} {r.doc_id}" for r in out.collect() for n in names if n in kept)
+        docs = out
+
+
+def test_no_document_at_all(spark, sf001):
+    docs = read_table(spark, sf001, "documents").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.staged(stage(spark, docs, sf001), "stage")
+        assert docs.count() == 0
