@@ -7,7 +7,8 @@ so nothing here partitions by user alone over raw rows:
   aggregates into the 24 windows that contain each hour;
 * gap sessions compare neighbouring rows inside (user, time bucket)
   partitions and stitch bucket borders through one summary row per
-  (user, bucket).
+  (user, bucket);
+* returning users are told from the set of months of each user.
 """
 
 from __future__ import annotations
@@ -81,3 +82,24 @@ def gap_sessions(src, data_dir=None, gap_minutes: int = 30, bucket: str = "day")
            .withColumn("length_sec", whole_seconds_between("session_start", "session_end")))
     return conform(out, "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, actions bigint, "
                         "length_sec bigint")
+
+
+def returning_users(src, data_dir=None) -> DataFrame:
+    """Of the users first seen in a month, how many come back in each later month up to the log's last.
+
+    Months are numbered through, so a user's months are a small set, whatever the number of log rows.
+    """
+    t = as_tables(src, data_dir)
+    months = t.logs_all.select("user_id", (F.year("created_at") * 12 + F.month("created_at") - 1).alias("month"))
+    last = months.agg(F.max("month")).scalar()
+    seen = months.filter("user_id IS NOT NULL").groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    active = (seen.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_later")).agg(F.count(F.lit(1)).alias("n")))
+    cohorts = active.groupBy("cohort").agg(F.map_from_entries(F.collect_list(F.struct("months_later", "n"))).alias("active"))
+    out = (cohorts.withColumn("last", last)
+           .withColumn("months_later", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("cohort"))))
+           .select(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"), "months_later",
+                   F.element_at("active", F.lit(0)).alias("users"),
+                   F.coalesce(F.try_element_at("active", F.col("months_later")), F.lit(0)).alias("active")))
+    return conform(out.withColumn("share", F.col("active") / F.col("users")),
+                   "cohort_month date, months_later int, users bigint, active bigint, share double")
