@@ -8,6 +8,8 @@ import numpy as np
 
 #: Bytes that identify an anchor.
 GRAM = 32
+#: Stretches of a text that are looked at together.
+BLOCK = 1 << 22
 _PLACE_BITS = 28
 
 
@@ -39,18 +41,26 @@ class RollingHash:
         return mixed ^ (mixed >> np.uint64(32))
 
 
-def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_anchors(data: np.ndarray, length: int, block: int = BLOCK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a text (bytes as uint8): position, hash of the anchor's bytes, hash of its surroundings.
 
     Every stretch of ``length`` bytes contains the anchor that its own bytes determine: the lowest
     hash of ``GRAM`` bytes, the last one if several tie. The surroundings are all bytes that a
-    stretch of that length around the anchor can hold, and where the text ends inside them.
+    stretch of that length around the anchor can hold, and where the text ends inside them. Texts are
+    taken in blocks of ``block`` stretches with what surrounds them; an anchor at a border may come twice.
     """
+    found = [(np.zeros(0, np.int64),) * 3]
+    for begin in range(0, len(data) - length + 1, block):
+        first = max(begin - length, 0)
+        at, gram, around = _anchors_of(data[first:begin + block + 2 * length], length, begin - first, begin - first + block)
+        found.append((at + first, gram, around))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _anchors_of(data: np.ndarray, length: int, begin: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors of the stretches that start from ``begin`` up to ``end``."""
     width = length - GRAM + 1
-    grams = len(data) - GRAM + 1
-    if grams < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    place = np.arange(grams)
+    place = np.arange(len(data) - GRAM + 1)
     gram = RollingHash(data, 0x9E3779B97F4A7C15).of(place, place + GRAM)
     rank = gram >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS) | (np.uint64((1 << _PLACE_BITS) - 1) - place.astype(np.uint64))
     held = 1
@@ -58,6 +68,7 @@ def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
         step = min(held, width - held)
         rank = np.minimum(rank[:-step], rank[step:])
         held += step
+    rank = rank[begin:end]
     rank = rank[np.flatnonzero(np.diff(rank, prepend=rank[0] + np.uint64(1)))]
     at = np.int64((1 << _PLACE_BITS) - 1) - (rank & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     start, end = np.maximum(at + GRAM - length, 0), np.minimum(at + length, len(data))

@@ -5,11 +5,16 @@ that can be equal. Places with equal surroundings collapse into the earliest; th
 differ are concatenated, and a Burrows-Wheeler transform of them is expanded breadth first: common
 prefixes are derived by increasing length through backward extension, and the expansion stops at the
 minimum length. Passages in one interval are then equal, and all but the earliest are removed.
+
+An anchor with too many different surroundings for one transform is made longer: whatever passage
+holds it also holds half of the passage's other bytes on one side. Grouping by the anchor with either
+side gives smaller groups and loses no passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,8 @@ from courselake.llm.common import read_table, staged
 
 #: Bytes of surroundings put into one transform.
 TEXT_BYTES = 3_000_000
+#: Different surroundings of one anchor that are compared without making the anchor longer.
+CROWD = 18_000
 _STEP = 8
 
 
@@ -161,11 +168,11 @@ def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
                 gram, at = (found.values.field(k).to_numpy() for k in (0, 1))
                 start = np.maximum(at + GRAM - length, 0)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram), pa.array(np.full(len(at), doc.as_py())), pa.array(start.astype(np.int32)),
+                    [pa.array(gram), pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32)), pa.array(start.astype(np.int32)),
                      pa.array([data[a:b] for a, b in zip(start.tolist(), (at + length).tolist())], pa.binary())],
-                    ["gram", "doc", "start", "bytes"])
+                    ["gram", "doc", "at", "start", "bytes"])
 
-    return docs.join(wanted, "doc").select("doc", "text", "places").mapInArrow(run, "gram long, doc long, start int, bytes binary")
+    return docs.join(wanted, "doc").select("doc", "text", "places").mapInArrow(run, "gram long, doc long, at int, start int, bytes binary")
 
 
 def _compared(parts: DataFrame, length: int) -> DataFrame:
@@ -186,10 +193,53 @@ def _compared(parts: DataFrame, length: int) -> DataFrame:
         if held:
             yield found(held)
 
-    return parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "doc long, start int, end int")
+    return parts.select("gram", "doc", "start", "bytes").repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "doc long, start int, end int")
+
+
+def _crowded(parts: DataFrame, crowd: int) -> DataFrame:
+    """Anchors with more than ``crowd`` different surroundings."""
+    return staged(parts.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("gram"), "crowded")
+
 
+def _lengthened(parts: DataFrame, width: int, more: int, length: int) -> DataFrame:
+    """The parts under anchors of ``width`` bytes once more with ``more`` bytes before them, and after them, as the anchor."""
+    end = F.col("start") + F.octet_length("bytes")
+    at = F.explode(F.array_compact(F.array(F.when(F.col("at") - more >= F.col("start"), F.col("at") - more),
+                                           F.when(F.col("at") + width + more <= end, F.col("at")))))
+    longer = parts.select("doc", "start", "bytes", end.alias("end"), at.alias("at"))
+    begin = F.greatest(F.col("start"), F.col("at") + width + more - length)
+    cut = F.least(F.col("end"), F.col("at") + length)
+    piece = lambda a, b: F.substring(F.col("bytes"), a - F.col("start") + 1, b - a)
+    return longer.select(F.xxhash64(piece(F.col("at"), F.col("at") + width + more)).alias("gram"), "doc", "at", begin.alias("start"),
+                         piece(begin, cut).alias("bytes"))
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+
+def _compared_crowds(parts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Repeated stretches among the surroundings of crowded anchors, which grow until no group is too large.
+
+    Equal surroundings collapse into the earliest each time. At the latest when an anchor is as long as
+    a passage, all its surroundings are equal.
+    """
+    width, found = GRAM, []
+    while True:
+        more = (length - width + 1) // 2
+        parts = staged(_lengthened(parts, width, more, length).withColumn("around", F.xxhash64("bytes", F.col("at") - F.col("start"))), "longer")
+        width += more
+        group, place = ["gram", "around"], F.struct("doc", "start")
+        earliest = staged(parts.groupBy(*group).agg(F.min(F.struct("doc", "start", "at", "bytes")).alias("first")), "earliest")
+        copies = parts.join(earliest.select(*group, "first.doc", "first.start").toDF(*group, "first_doc", "first_start"), group).where(
+            place > F.struct("first_doc", "first_start"))
+        found.append(copies.select("doc", "start", (F.col("start") + F.octet_length("bytes")).cast("int").alias("end")))
+        left = earliest.select("gram", "first.*")
+        crowded = _crowded(left, crowd)
+        found.append(_compared(left.join(crowded, "gram", "left_anti"), length))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        parts = left.join(crowded, "gram", "left_semi")
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
+                   crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``kept`` (the bytes left, binary), ``n_bytes`` and ``removed`` (start, end) of every document.
 
     A byte goes if a passage of ``length`` bytes around it also starts earlier: in a document with a
@@ -202,7 +252,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = staged(_meetings(_anchor_rows(texts, length)), "places")
     copies = places.where("copy").select("doc", F.greatest(F.col("at") + GRAM - length, F.lit(0)).alias("start"),
                                          (F.col("at") + length).alias("end"))
-    compared = _compared(_surroundings(texts, places.where("not copy"), length), length)
+    places = places.where("not copy")
+    crowded = _crowded(places, crowd)
+    compared = _compared(_surroundings(texts, places.join(crowded, "gram", "left_anti"), length), length)
+    if not crowded.isEmpty():
+        crowds = _surroundings(texts, places.join(crowded, "gram", "left_semi"), length)
+        compared = compared.unionByName(_compared_crowds(crowds, length, crowd))
     covers = copies.unionByName(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("covers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

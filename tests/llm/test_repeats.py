@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from courselake.llm.anchors import find_anchors
 from courselake.llm.common import read_table
 from courselake.llm.repeats import common_prefix_intervals, remove_repeats
 
@@ -54,3 +55,24 @@ def test_rows_without_id_or_with_a_repeated_one(spark):
     docs = spark.createDataFrame([(None, "q" * 40 + "r" * 90), (1, "q" * 40 + "r" * 90), (1, "q" * 40 + "r" * 90)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, len(r.kept)) for r in remove_repeats(docs).select("doc_id", F.col("kept")).collect())
     assert got == [(0, 0), (1, 130), (1, 130)]
+
+
+def test_crowded_anchors_lose_no_passage(spark):
+    rng = np.random.default_rng(12)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    line = letters(260)
+    # Parts of one line, of all lengths around a passage's, between letters that differ, and copies of some.
+    texts = {i: letters(int(rng.integers(0, 120))) + line[int(rng.integers(0, 90)):][:int(rng.integers(40, 170))] + letters(int(rng.integers(0, 120)))
+             for i in range(300)}
+    texts |= {400 + i: letters(9) + texts[i] + texts[i + 1] for i in range(0, 60, 3)} | {500: "ab" * 400, 501: "ba" * 300}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    for crowd in (1, 20):
+        assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in remove_repeats(docs, crowd=crowd).collect()} == plain(texts)
+
+
+def test_anchors_do_not_depend_on_blocks():
+    rng = np.random.default_rng(13)
+    data = np.concatenate([rng.integers(0, 4, 3000), np.zeros(500, int), np.tile(rng.integers(0, 9, 40), 20)]).astype(np.uint8)
+    whole = set(zip(*(c.tolist() for c in find_anchors(data, 100))))
+    for block in (1, 70, 1000):
+        assert set(zip(*(c.tolist() for c in find_anchors(data, 100, block)))) == whole
