@@ -211,7 +211,7 @@ def _lengthened(parts: DataFrame, width: int, more: int, length: int) -> DataFra
     cut = F.least(F.col("end"), F.col("at") + length)
     piece = lambda a, b: F.substring(F.col("bytes"), a - F.col("start") + 1, b - a)
     return longer.select(F.xxhash64(piece(F.col("at"), F.col("at") + width + more)).alias("gram"), "doc", "at", begin.alias("start"),
-                         piece(begin, cut).alias("bytes"))
+                         cut.cast("int").alias("end"), piece(begin, cut).alias("bytes"))
 
 
 def _compared_crowds(parts: DataFrame, length: int, crowd: int) -> DataFrame:
@@ -225,11 +225,12 @@ def _compared_crowds(parts: DataFrame, length: int, crowd: int) -> DataFrame:
         more = (length - width + 1) // 2
         parts = staged(_lengthened(parts, width, more, length).withColumn("around", F.xxhash64("bytes", F.col("at") - F.col("start"))), "longer")
         width += more
-        group, place = ["gram", "around"], F.struct("doc", "start")
+        group = ["gram", "around"]
         earliest = staged(parts.groupBy(*group).agg(F.min(F.struct("doc", "start", "at", "bytes")).alias("first")), "earliest")
-        copies = parts.join(earliest.select(*group, "first.doc", "first.start").toDF(*group, "first_doc", "first_start"), group).where(
-            place > F.struct("first_doc", "first_start"))
-        found.append(copies.select("doc", "start", (F.col("start") + F.octet_length("bytes")).cast("int").alias("end")))
+        # Ends are stored, so the bytes stay out of this join.
+        copies = parts.select(*group, "doc", "start", "end").join(
+            earliest.select(*group, F.struct("first.doc", "first.start").alias("first")), group)
+        found.append(copies.where(F.struct("doc", "start") > F.col("first")).select("doc", "start", "end"))
         left = earliest.select("gram", "first.*")
         crowded = _crowded(left, crowd)
         found.append(_compared(left.join(crowded, "gram", "left_anti"), length))
