@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courselake.sources.raw import RAW_SCHEMAS
+from courselake.sources.raw import RAW_SCHEMAS, table_path
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str, glob: str | None = None,
@@ -24,6 +24,15 @@ def read_feed(spark: SparkSession, source_dir: str, table: str, glob: str | None
     return reader.parquet(source_dir)
 
 
+def stored_feed(data_dir: str, table: str) -> str:
+    """Source path that streams a whole stored table, be it one file or a folder of files; goes with the glob ``*``.
+
+    The name is put as a pattern, since a stream takes a single file only from a pattern.
+    """
+    folder, name = os.path.split(table_path(data_dir, table))
+    return os.path.join(folder, f"{{{name}}}")
+
+
 def batch_writer(path: str, partition_by: tuple[str, ...] = ()):
     """foreachBatch body writing each micro-batch to ``path/batch_id=N``.
 

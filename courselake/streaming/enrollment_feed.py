@@ -21,7 +21,7 @@ from courselake.functions.exprs import conform
 from courselake.plans import store
 from courselake.session import run_dir
 from courselake.sources.raw import RAW_SCHEMAS
-from courselake.streaming.common import read_feed, run_to_end
+from courselake.streaming.common import read_feed, run_to_end, stored_feed
 
 
 def first_per_pair(batch: DataFrame) -> DataFrame:
@@ -77,5 +77,5 @@ def target_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 def enrollment_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Insert every enrollment of ``data_dir`` through the feed and return the target table."""
     out_dir = out_dir or run_dir(spark, "enrollment-stream")
-    stream_enrollments(spark, data_dir, out_dir, glob="enrollments.parquet")
+    stream_enrollments(spark, stored_feed(data_dir, "enrollments"), out_dir, glob="*")
     return target_rows(spark, out_dir)

@@ -20,7 +20,7 @@ from courselake.functions.exprs import conform
 from courselake.plans.store import exists
 from courselake.session import run_concurrently, run_dir
 from courselake.sources.raw import RAW_SCHEMAS
-from courselake.streaming.common import read_feed, run_to_end
+from courselake.streaming.common import read_feed, run_to_end, stored_feed
 
 LATENESS = "1 hour"
 #: Binary logarithm of the buckets of a distinct-count sketch: estimates are off by under one percent on average.
@@ -99,7 +99,7 @@ def ingest_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 def log_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the whole log feed of ``data_dir`` and summarise what was written per event date."""
     out_dir = out_dir or run_dir(spark, "log-ingest")
-    ingest_logs(spark, data_dir, out_dir, glob="interaction_logs.parquet")
+    ingest_logs(spark, stored_feed(data_dir, "interaction_logs"), out_dir, glob="*")
     return ingest_summary(spark, out_dir)
 
 
@@ -133,5 +133,5 @@ def daily_usage_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def daily_usage_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-day usage over the whole log feed of ``data_dir``."""
     out_dir = out_dir or run_dir(spark, "daily-usage")
-    stream_daily_usage(spark, data_dir, out_dir, glob="interaction_logs.parquet")
+    stream_daily_usage(spark, stored_feed(data_dir, "interaction_logs"), out_dir, glob="*")
     return daily_usage_result(spark, out_dir)

@@ -17,7 +17,7 @@ from courselake.functions.exprs import conform, utc_instant, whole_seconds_betwe
 from courselake.plans.store import exists
 from courselake.session import run_dir
 from courselake.sources.raw import RAW_SCHEMAS
-from courselake.streaming.common import batch_writer, read_feed, run_to_end
+from courselake.streaming.common import batch_writer, read_feed, run_to_end, stored_feed
 from courselake.streaming.log_feed import LATENESS, is_late
 
 #: Event time of the closing mark, later than any row's.
@@ -79,5 +79,5 @@ def session_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 def session_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sessions of the whole log feed of ``data_dir``."""
     out_dir = out_dir or run_dir(spark, "sessions")
-    stream_sessions(spark, data_dir, out_dir, glob="interaction_logs.parquet", close=True)
+    stream_sessions(spark, stored_feed(data_dir, "interaction_logs"), out_dir, glob="*", close=True)
     return session_rows(spark, out_dir)

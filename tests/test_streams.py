@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from courselake.operators.usage import gap_sessions
 from courselake.oracle import oracle_queries, run_reference
-from courselake.sources.raw import Tables
+from courselake.sources.raw import RAW_TABLES, Tables
 from courselake.streaming import enrollment_feed, log_feed, session_feed, submission_feed
 from tests.builders import log, make_tables
 from tests.compare import assert_same
@@ -163,3 +163,15 @@ def test_a_day_is_written_once_for_each_batch_that_adds_to_it(spark, sf001, scra
     shared = {r.event_date for r in parts.where("batch_id = 0").collect()} & {r.event_date for r in parts.where("batch_id = 2").collect()}
     assert parts.where("batch_id in (1, 3)").count() == 0
     assert parts.count() == log_feed.daily_usage_result(spark, out).count() + len(shared)
+
+
+def test_tables_stored_as_folders_of_files_stream_whole(spark, sf001, scratch):
+    queries = {"enrollments": [enrollment_feed.enrollment_stream],
+               "interaction_logs": [log_feed.log_stream_ingest, log_feed.daily_usage_stream, session_feed.session_stream]}
+    for name in RAW_TABLES:
+        df = Tables(spark, sf001).raw(name)
+        df.repartition(3 if name in queries else 1).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for query in (q for found in queries.values() for q in found):
+        want = query(spark, sf001)
+        assert want.count() > 0
+        assert_same(query(spark, scratch), want.columns, want.collect())
