@@ -18,7 +18,7 @@ from courselake.functions.exprs import conform, is_value
 from courselake.operators.progress import access_pairs
 from courselake.session import run_dir
 from courselake.sources.raw import Tables
-from courselake.streaming.common import read_feed, run_to_end
+from courselake.streaming.common import read_feed, run_to_end, stored_feed
 
 
 def static_lookups(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -78,5 +78,5 @@ def routed_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def submission_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Route every submission of ``data_dir`` through the streaming validator."""
     out_dir = out_dir or run_dir(spark, "submission-stream")
-    stream_submissions(spark, data_dir, Tables(spark, data_dir), out_dir, glob="submissions.parquet")
+    stream_submissions(spark, stored_feed(data_dir, "submissions"), Tables(spark, data_dir), out_dir, glob="*")
     return routed_result(spark, out_dir)

@@ -166,7 +166,7 @@ def test_a_day_is_written_once_for_each_batch_that_adds_to_it(spark, sf001, scra
 
 
 def test_tables_stored_as_folders_of_files_stream_whole(spark, sf001, scratch):
-    queries = {"enrollments": [enrollment_feed.enrollment_stream],
+    queries = {"enrollments": [enrollment_feed.enrollment_stream], "submissions": [submission_feed.submission_stream],
                "interaction_logs": [log_feed.log_stream_ingest, log_feed.daily_usage_stream, session_feed.session_stream]}
     for name in RAW_TABLES:
         df = Tables(spark, sf001).raw(name)
