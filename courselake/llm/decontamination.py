@@ -1,7 +1,7 @@
 """Finds documents that hold benchmark items, word for word or paraphrased, by latent semantic retrieval.
 
 Documents are read as overlapping windows over the benchmark's vocabulary. A randomised singular value
-decomposition of the TF-IDF vectors of their passages, summed in Spark, gives the leading latent axes;
+decomposition of the TF-IDF vectors of all their passages, summed in Spark, gives the leading latent axes;
 what a group of items has outside of them gets further axes. In these every window is compared with
 every item. A window is a candidate if its cosine with the item reaches what it would be if the window
 held just enough of the item's most common words. A candidate is a leak when the longest
@@ -31,6 +31,8 @@ STEP = 32
 GROUP = 256
 #: Leading axes of the passages, and random directions that are tried besides.
 RANK, _SPARE = 32, 8
+#: Rows of a matrix that are added up together, and the fractions of one that its entries are rounded to.
+_SLAB, _UNIT = 256, 2.0 ** 28
 #: Steps compared at a time, so that long documents need no more memory.
 _BLOCK = 1024
 
@@ -137,26 +139,45 @@ def _window_steps(words: int) -> int:
 
 def _products(docs: list[np.ndarray], weights: np.ndarray, random: np.ndarray) -> np.ndarray:
     """A'(A random) for the unit TF-IDF vectors A of all passages (steps) of some numbered documents."""
-    words = np.concatenate([d for d in docs])
-    step = np.concatenate([np.arange(len(d)) // STEP for d in docs]) + np.repeat(np.cumsum([0] + [len(d) for d in docs[:-1]]), [len(d) for d in docs])
-    known = words > 0
-    total, words, step = np.zeros(random.shape), words[known].astype(np.int64), step[known]
-    if len(words):
-        cuts = np.flatnonzero(np.diff(step, prepend=-1))
-        passage = np.repeat(np.arange(len(cuts)), np.diff(cuts, append=len(words)))
-        weight = weights[words] / np.sqrt(np.bincount(passage, weights[words] ** 2))[passage]
-        values = weight[:, None] * np.add.reduceat(weight[:, None] * random[words], cuts, axis=0)[passage]
-        order = np.argsort(words, kind="stable")
-        firsts = np.flatnonzero(np.diff(words[order], prepend=-1))
-        total[words[order][firsts]] = np.add.reduceat(values[order], firsts, axis=0)
+    total = np.zeros(random.shape)
+    steps = np.array([-(-len(d) // STEP) for d in docs], np.int64)
+    words = np.zeros(int(steps.sum()) * STEP, docs[0].dtype if docs else np.uint16)
+    for start, doc in zip((np.cumsum(steps) - steps).tolist(), docs):
+        words[start * STEP:start * STEP + len(doc)] = doc
+    at = np.flatnonzero(words)
+    if not len(at):
+        return total
+    words = words[at]
+    cuts = np.flatnonzero(np.diff(at // STEP, prepend=-1))
+    passage = np.repeat(np.arange(len(cuts)), np.diff(cuts, append=len(words)))
+    near = np.add.reduceat((weights[:, None] * random)[words], cuts, axis=0) / np.add.reduceat(weights[words] ** 2, cuts)[:, None]
+    order = np.argsort(words, kind="stable")
+    firsts = np.flatnonzero(np.diff(words[order].astype(np.int64), prepend=-1))
+    total[words[order][firsts]] = np.add.reduceat(near[passage[order]], firsts, axis=0)
+    return total * weights[:, None]
+
+
+def _summed(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Sum of matrices that came in slabs of rows (``slab``, ``total``); each slab is added up in one of a few tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for slab, total in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[slab] = sums.get(slab, 0) + np.frombuffer(total.as_py(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([t.tobytes() for t in sums.values()], pa.binary())], ["slab", "total"])
+
+    total = np.zeros(shape)
+    for r in parts.repartition(8, "slab").mapInArrow(run, parts.schema).toLocalIterator():
+        total[r.slab:r.slab + _SLAB] = np.frombuffer(r.total, np.int64).reshape(-1, shape[1]) / _UNIT
     return total
 
 
-def passage_axes(docs: DataFrame, weights: np.ndarray, sample: int = 20_000) -> np.ndarray:
-    """Leading right singular vectors (words x RANK) of the TF-IDF vectors of passages.
+def passage_axes(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Leading right singular vectors (words x RANK) of the TF-IDF vectors of all passages.
 
-    The axes are fitted on the passages of about ``sample`` documents, chosen by hash. Tasks multiply
-    theirs with the same random directions; from the sum of these products follows the decomposition.
+    Tasks multiply their passages with the same random directions; from the sum of these products
+    follows the decomposition. They are added as whole numbers, so their order changes nothing.
     """
     random = np.random.default_rng(3).normal(size=(len(weights), RANK + _SPARE))
     shared = docs.sparkSession.sparkContext.broadcast((weights, random))
@@ -165,14 +186,13 @@ def passage_axes(docs: DataFrame, weights: np.ndarray, sample: int = 20_000) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shared.value[1].shape)
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                total += _products([np.frombuffer(w.as_py(), kind) for w in batch.column(0)[k:k + 256]], *shared.value)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
-
-    share = min(1.0, sample / max(1, docs.count()))
-    some = docs.where(F.pmod(F.xxhash64("words"), F.lit(1_000_000)) < share * 1_000_000).select("words").limit(2 * sample)
-    total = sum((np.frombuffer(r.total).reshape(random.shape) for r in some.repartition(4).mapInArrow(run, "total binary").toLocalIterator()),
-                np.zeros(random.shape))
+            for k in range(0, batch.num_rows, 64):
+                total += _products([np.frombuffer(w.as_py(), kind) for w in batch.column(0)[k:k + 64]], *shared.value)
+        slabs = range(0, len(total), _SLAB)
+        whole = np.rint(total * _UNIT).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(slabs, pa.int64()), pa.array([whole[k:k + _SLAB].tobytes() for k in slabs], pa.binary())], ["slab", "total"])
+
+    total = _summed(docs.select("words").mapInArrow(run, "slab long, total binary"), random.shape)
     small, turned = np.linalg.eigh((random.T @ total + total.T @ random) / 2)
     kept = small > 1e-9 * max(small.max(), 1e-300)
     left, values, _ = np.linalg.svd(total @ (turned[:, kept] / np.sqrt(small[kept])), full_matrices=False)

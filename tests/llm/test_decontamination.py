@@ -1,6 +1,9 @@
+from functools import reduce
+
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.llm import decontamination as dec
@@ -93,3 +96,14 @@ def test_passage_axes_equal_a_full_decomposition(spark):
     axes = dec.passage_axes(rows, weights)
     assert axes.shape[1] == np.linalg.matrix_rank(matrix) and np.allclose(axes.T @ axes, np.eye(axes.shape[1]))
     assert np.allclose(matrix @ axes @ axes.T, matrix, atol=1e-6)
+
+
+def test_passage_axes_cover_words_of_single_documents_among_many(spark):
+    # Made-up words for the test: one is in 60,000 documents, 24 others in one each.
+    def words(*found):
+        return F.lit(bytearray(np.array(found, np.uint16).tobytes()))
+
+    rare = [spark.range(1).select(words(k)) for k in range(2, 26)]
+    rows = reduce(DataFrame.union, rare, spark.range(60_000).select(words(1).alias("words")))
+    axes = dec.passage_axes(rows, np.ones(26))
+    assert np.allclose((axes ** 2).sum(1), [0] + [1] * 25, atol=1e-6)
