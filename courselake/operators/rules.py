@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.exprs import certificate_code, conform, in_values, is_value, key
 from courselake.operators.progress import access_pairs, materials_frame
+from courselake.session import run_dir
 from courselake.sources.raw import REPEAT_KEYS, as_tables
 
 # ---------------------------------------------------------------------------
@@ -240,6 +241,25 @@ FOREIGN_KEYS = [
 ]
 
 
+#: Most missing keys that every task gets as a whole; more are joined by a shuffle.
+FEW_KEYS = 200_000
+
+
+def rows_without_key(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``rows`` whose ``keys`` no row of ``known`` has.
+
+    Distinct keys are compared, not rows, and the missing ones are stored first. So their number is
+    known when they go back to their rows: if they are few, the rows are neither shuffled nor sorted.
+    """
+    # One aggregation over both sides: whether either is small can't be told from its file size.
+    both = rows.select(*keys, F.lit(False).alias("known")).unionByName(known.select(*keys, F.lit(True).alias("known")))
+    missing = both.groupBy(*keys).agg(F.max("known").alias("known")).where("not known").drop("known")
+    path = run_dir(rows.sparkSession, "missing-keys")
+    missing.write.parquet(path)
+    stored = rows.sparkSession.read.schema(missing.schema).parquet(path)
+    return rows.join(F.broadcast(stored) if stored.count() <= FEW_KEYS else stored.hint("merge"), keys)
+
+
 def rule_foreign_keys(src, data_dir=None) -> DataFrame:
     """Rows whose non-null reference names no row: (rule_id, entity, row_id, missing_value).
 
@@ -260,8 +280,7 @@ def rule_foreign_keys(src, data_dir=None) -> DataFrame:
     known = reduce(DataFrame.unionByName, [
         entity_frame(t, target, once=False).select(F.lit(target).alias("target"), F.col(tcol).alias("missing_value"))
         for target, tcol in targets.items()])
-    missing = refs.select("target", "missing_value").distinct().join(known, ["target", "missing_value"], "left_anti")
-    return conform(refs.join(missing, ["target", "missing_value"]).distinct(),
+    return conform(rows_without_key(refs, known, ["target", "missing_value"]).distinct(),
                    "rule_id string, entity string, row_id bigint, missing_value bigint")
 
 

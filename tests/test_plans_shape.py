@@ -7,6 +7,7 @@ import pytest
 
 from courselake.operators import catalog, certificates, forum, progress, recommend, reports, rules, usage
 from courselake.plans import entities
+from tests.compare import assert_same
 
 READ_QUERIES = [
     catalog.course_catalog, catalog.course_header, catalog.catalog_search, catalog.catalog_categories,
@@ -56,3 +57,18 @@ def test_scans_read_only_needed_columns(spark, sf001):
 @pytest.mark.parametrize("fn", [catalog.recommended_cards, recommend.recommend_courses], ids=lambda f: f.__name__)
 def test_per_student_top_k_is_limited_before_the_shuffle(spark, sf001, fn):
     assert "WindowGroupLimit" in plan_text(fn(spark, sf001))
+
+
+def test_rows_with_a_missing_reference_are_found_without_sorting_all_references(spark, sf001, monkeypatch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rules.rule_foreign_keys(spark, sf001)
+        assert "SortMergeJoin" not in plan_text(found, "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr(rules, "FEW_KEYS", 0)
+    many = rules.rule_foreign_keys(spark, sf001)
+    assert "SortMergeJoin" in plan_text(many, "simple")
+    assert found.count() > 0
+    assert_same(many, found.columns, found.collect())
