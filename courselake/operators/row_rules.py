@@ -133,10 +133,8 @@ def given_keys(known: Tables, kinds: Iterable[str] | None = None) -> DataFrame:
 
 
 def unmet(needs: DataFrame, gives: DataFrame) -> DataFrame:
-    """The rows of ``needs`` whose key nobody gives; distinct keys are compared, not rows."""
-    keys = ["kind", "key", "other"]
-    missing = needs.select(*keys).distinct().join(gives.select(*keys), keys, "left_anti")
-    return needs.join(missing, keys).select("table_name", "row_id", "rule_id")
+    """The rows of ``needs`` whose key nobody gives."""
+    return rules.rows_without_key(needs, gives, ["kind", "key", "other"]).select("table_name", "row_id", "rule_id")
 
 
 def broken_by_row(broken: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from courselake.functions.exprs import conform
 from courselake.operators import row_rules
-from courselake.operators.rules import ID_COLUMN
+from courselake.operators.rules import FEW_KEYS, ID_COLUMN
 from courselake.plans import store
-from courselake.session import run_concurrently, run_dir
+from courselake.session import measured_broadcasts, run_concurrently, run_dir
 from courselake.sources.raw import RAW_TABLES, Tables, as_tables
 
 REMOVED = "table_name string, row_id bigint, round int, broken_rules array<string>"
@@ -74,13 +74,17 @@ def consistent_snapshot(src, data_dir=None, root: str | None = None) -> DataFram
     """
     t = as_tables(src, data_dir)
     root = root or run_dir(t.spark, "consistent")
-    removed = rows_to_remove(t, run_dir(t.spark, "consistency"))
-    tables = {}
-    for name in RAW_TABLES:
-        own = removed.where(F.col("table_name") == name).select(F.col("row_id").alias(ID_COLUMN[name]), "round", "broken_rules")
-        tables[name] = t.once(name).join(own, ID_COLUMN[name], "left_anti")
-        tables[f"quarantine_{name}"] = t.raw(name).join(own, ID_COLUMN[name]).dropDuplicates([ID_COLUMN[name]])
-    store.publish(t.spark, root, tables)
+    with measured_broadcasts(t.spark):
+        removed = rows_to_remove(t, run_dir(t.spark, "consistency"))
+        # At most one number for each of the twelve tables: where few rows go, the table isn't shuffled to find them.
+        number = {r.table_name: r["count"] for r in removed.groupBy("table_name").count().collect()}
+        tables = {}
+        for name in RAW_TABLES:
+            own = removed.where(F.col("table_name") == name).select(F.col("row_id").alias(ID_COLUMN[name]), "round", "broken_rules")
+            own = F.broadcast(own) if number.get(name, 0) <= FEW_KEYS else own
+            tables[name] = t.once(name).join(own, ID_COLUMN[name], "left_anti")
+            tables[f"quarantine_{name}"] = t.raw(name).join(own, ID_COLUMN[name]).dropDuplicates([ID_COLUMN[name]])
+        store.publish(t.spark, root, tables)
     return conform(removed, "table_name string, row_id bigint, round int")
 
 

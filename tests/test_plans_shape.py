@@ -7,6 +7,8 @@ import pytest
 
 from courselake.operators import catalog, certificates, forum, progress, recommend, reports, rules, usage
 from courselake.plans import entities
+from courselake.session import measured_broadcasts
+from courselake.sources.raw import Tables
 from tests.compare import assert_same
 
 READ_QUERIES = [
@@ -72,3 +74,18 @@ def test_rows_with_a_missing_reference_are_found_without_sorting_all_references(
     assert "SortMergeJoin" in plan_text(many, "simple")
     assert found.count() > 0
     assert_same(many, found.columns, found.collect())
+
+
+def test_file_sizes_do_not_decide_what_is_sent_to_every_task(spark, sf001):
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(n, None) for n in names]
+    t = Tables(spark, sf001)
+
+    def joined():
+        return t.grades_all.join(t.submissions.select("submission_id"), "submission_id")
+
+    assert "BroadcastHashJoin" in plan_text(joined(), "simple")
+    with measured_broadcasts(spark):
+        assert "BroadcastHashJoin" not in plan_text(joined(), "simple")
+        assert spark.conf.get(names[1]) == before[0]
+    assert [spark.conf.get(n, None) for n in names] == before
