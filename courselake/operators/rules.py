@@ -184,8 +184,9 @@ def _duplicate_keys(t):
         keyed = df.select(F.col(ID_COLUMN[entity]).alias("row_id"),
                           *[(key(c) if text else F.col(c)).alias(f"_k{i}") for i, (c, text) in enumerate(cols)])
         knames = [f"_k{i}" for i in range(len(cols))]
-        # copies share their row id, so distinct ids = distinct rows; partial aggregation per key
-        dup_keys = (keyed.groupBy(*knames).agg(F.countDistinct("row_id").alias("group_size"))
+        # Copies share their row id, so distinct ids = distinct rows. Nearly all are distinct, so they are
+        # shuffled first: counting them where they are read would only fill memory.
+        dup_keys = (keyed.repartition(*knames, "row_id").groupBy(*knames).agg(F.countDistinct("row_id").alias("group_size"))
                     .filter("group_size > 1"))
         yield rid, entity, keyed, knames, dup_keys
 

@@ -76,3 +76,10 @@ def test_validate_writes_violations_and_summary(spark, sf001, scratch):
     summary = {r.rule_id: r.violations for r in entities.validate_entities(spark, sf001, out).collect()}
     written = spark.read.parquet(os.path.join(out, "violations"))
     assert written.count() == sum(summary.values())
+
+
+def test_unique_keys_are_shuffled_before_they_are_counted(spark):
+    for rid, _, _, _, duplicates in rules._duplicate_keys(make_tables(spark)):
+        plan = duplicates._jdf.queryExecution().executedPlan().toString()
+        # The last exchange listed is the first to run.
+        assert "HashAggregate" not in plan[plan.rindex("Exchange hashpartitioning"):], rid
