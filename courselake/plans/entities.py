@@ -53,6 +53,27 @@ def entity_frames(t: Tables) -> dict[str, DataFrame]:
     }
 
 
+#: Most repeated ids that every task gets as a whole; with more, all rows are shuffled.
+FEW_COPIES = 5_000_000
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``rows.dropDuplicates([key])``, but only rows whose key occurs again are shuffled.
+
+    The keys that occur again are found and stored first.
+    """
+    # Most keys occur once, so they are shuffled before they are counted.
+    again = rows.select(key).repartition(key).groupBy(key).count().where("count > 1").select(key, F.lit(True).alias("_again"))
+    path = run_dir(rows.sparkSession, "repeated-keys")
+    again.write.parquet(path)
+    stored = rows.sparkSession.read.schema(again.schema).parquet(path)
+    if stored.count() > FEW_COPIES:
+        return rows.dropDuplicates([key])
+    marked = rows.join(F.broadcast(stored), key, "left")
+    single = F.col("_again").isNull() & F.col(key).isNotNull()
+    return marked.where(single).select(*rows.columns).unionByName(marked.where(~single).select(*rows.columns).dropDuplicates([key]))
+
+
 def write_entities(spark, data_dir: str, out_dir: str) -> DataFrame:
     """Read every raw table with its declared schema (mismatch fails), write the entities.
 
@@ -62,7 +83,9 @@ def write_entities(spark, data_dir: str, out_dir: str) -> DataFrame:
     t = Tables(spark, data_dir, check=True)
     # footer check of every raw file before anything is written
     run_concurrently([lambda name=name: t.raw(name) for name in RAW_TABLES], workers=8)
-    frames = entity_frames(t)
+    # The log is by far the largest table and has few copies.
+    logs = without_copies(t.logs_all, REPEAT_KEYS["interaction_logs"])
+    frames = entity_frames(t.with_clean("interaction_logs", logs))
     run_concurrently([lambda name=name: frames[name].write.mode("overwrite").parquet(os.path.join(out_dir, name))
                       for name in ENTITIES])
     counts = run_concurrently([lambda name=name: spark.read.parquet(os.path.join(out_dir, name)).count()

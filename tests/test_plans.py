@@ -68,3 +68,22 @@ def test_column_overview_counts_nulls_and_lists_rules(spark, data_root):
     assert "UQ_Users_Username" in rows[("users", "username")].rules.split(", ")
     assert "CK_Materials_Type" in rows[("modules", "materials")].rules.split(", ")
     assert rows[("users", "date_of_birth")].rules == ""
+
+
+def test_copies_go_without_shuffling_all_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), ("c", None), ("c", None), ("d", 4)], "name string, log_id long")
+    kept = entities.without_copies(rows, "log_id")
+    assert sorted(map(tuple, kept.collect()), key=str) == [("a", 1), ("b", 2), ("c", None), ("d", 4)]
+    assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(entities, "FEW_COPIES", 0)
+    assert entities.without_copies(rows, "log_id").count() == 4
+
+
+def test_reports_take_the_loaded_log_as_it_is(spark, monkeypatch, scratch, data_root):
+    seen = []
+    monkeypatch.setattr(rebuild, "REPORTS", {"log": lambda t: seen.append(t) or t.once("interaction_logs", "log_id", "user_id")})
+    rebuild.full_rebuild(spark, os.path.join(data_root, "sf0.001"), scratch)
+    loaded = spark.read.parquet(os.path.join(scratch, "entities", "interaction_logs"))
+    written = spark.read.parquet(os.path.join(scratch, "reports", "log"))
+    assert written.count() == loaded.count() == loaded.select("log_id").distinct().count()
+    assert "Exchange" not in seen[0].logs._jdf.queryExecution().executedPlan().toString()
