@@ -21,33 +21,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.llm.anchors import GRAM, find_anchors
+from courselake.llm.anchors import GRAM, find_anchors, texts_holding
 from courselake.llm.common import read_table, staged
 
 #: Bytes of surroundings put into one transform.
 TEXT_BYTES = 3_000_000
 #: Different surroundings of one anchor that are compared without making the anchor longer.
 CROWD = 18_000
+#: Surroundings of anchors, as they are compared.
+PARTS = "gram long, doc long, at int, start int, bytes binary"
 _STEP = 8
 
 
 def suffix_order(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by at least their first ``depth`` bytes, and the first 8 bytes of every suffix as a number."""
-    padded = np.concatenate([data, np.zeros(_STEP, np.uint8)]).astype(np.uint64)
-    head = np.zeros(len(data), np.uint64)
-    for k in range(_STEP):
-        head = head << np.uint64(8) | padded[k:k + len(data)]
-    order, known = np.argsort(head), _STEP
-    key = head
+    """Suffixes sorted by at least their first ``depth`` bytes, and the first 8 bytes of every suffix as a number.
+
+    Each pass doubles the bytes compared and sorts only the suffixes that are still tied.
+    """
+    padded = np.concatenate([data, np.zeros(_STEP, np.uint8)])
+    head = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+    order = np.argsort(head)
+    slots, members, key, known = np.arange(len(data)), order, head[order], _STEP
+    # A suffix ranks by the first slot of those it is tied with; the end of the data comes before all.
+    rank = np.zeros(len(data) + 1, np.uint64)
     while True:
-        sorted_key = key[order]
-        rank = np.empty(len(data), np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]]))
-        if known >= depth:
+        new = np.append(True, key[1:] != key[:-1])
+        rank[members] = np.maximum.accumulate(np.where(new, slots, 0)) + 1
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if known >= depth or not len(tied):
             return order, head
-        key = rank << np.uint64(32)
-        key[:-known] |= rank[known:]
-        order = np.argsort(key)
+        slots, members = slots[tied], members[tied]
+        key = rank[members] << np.uint64(32) | rank[np.minimum(members + known, len(data))]
+        sorting = np.argsort(key)
+        key, members = key[sorting], members[sorting]
+        order[slots] = members
         known *= 2
 
 
@@ -157,6 +164,14 @@ def _meetings(anchors: DataFrame) -> DataFrame:
     return anchors.repartition("gram").sortWithinPartitions(*order).mapInArrow(run, "gram long, doc long, at int, copy boolean")
 
 
+def _cut(doc: int, data: bytes, gram: np.ndarray, at: np.ndarray, length: int) -> pa.RecordBatch:
+    start, end = np.maximum(at + GRAM - length, 0), at + length
+    return pa.RecordBatch.from_arrays(
+        [pa.array(gram), pa.array(np.full(len(at), doc)), pa.array(at.astype(np.int32)), pa.array(start.astype(np.int32)),
+         pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())],
+        ["gram", "doc", "at", "start", "bytes"])
+
+
 def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     """The bytes around every anchor that must be compared."""
     wanted = places.groupBy("doc").agg(F.collect_list(F.struct("gram", "at")).alias("places"))
@@ -164,15 +179,42 @@ def _surroundings(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, found in zip(*batch.columns):
-                data = text.as_py().encode("utf-8", "surrogatepass")
                 gram, at = (found.values.field(k).to_numpy() for k in (0, 1))
-                start = np.maximum(at + GRAM - length, 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram), pa.array(np.full(len(at), doc.as_py())), pa.array(at.astype(np.int32)), pa.array(start.astype(np.int32)),
-                     pa.array([data[a:b] for a, b in zip(start.tolist(), (at + length).tolist())], pa.binary())],
-                    ["gram", "doc", "at", "start", "bytes"])
+                yield _cut(doc.as_py(), text.as_py().encode("utf-8", "surrogatepass"), gram, at, length)
+
+    return docs.join(wanted, "doc").select("doc", "text", "places").mapInArrow(run, PARTS)
+
+
+def _crowd_surroundings(docs: DataFrame, crowded: list[int], length: int) -> DataFrame:
+    """The different bytes around crowded anchors, each where it comes first.
+
+    They are cut where the texts are read, so only they are shuffled and not the texts.
+    """
+    wanted = np.array(crowded, np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, texts = batch.columns[0], batch.columns[1].cast(pa.large_string())
+            _, offsets, content = texts.buffers()
+            offsets = np.frombuffer(offsets, np.int64)[texts.offset:][:len(texts) + 1]
+            content = np.frombuffer(content or b"", np.uint8)[offsets[0]:offsets[-1]]
+            for i in texts_holding(content, offsets[1:] - offsets[0], wanted).tolist():
+                doc, data = docs[i], texts[i].as_py().encode("utf-8", "surrogatepass")
+                at, gram, _ = find_anchors(np.frombuffer(data, np.uint8), length)
+                chosen = np.isin(gram, wanted)
+                if chosen.any():
+                    yield _cut(doc.as_py(), data, gram[chosen], at[chosen], length)
+
+    return _earliest(_told_apart(docs.mapInArrow(run, PARTS))).select("gram", "first.*")
+
+
+def _told_apart(parts: DataFrame) -> DataFrame:
+    return parts.withColumn("around", F.xxhash64("bytes", F.col("at") - F.col("start")))
+
 
-    return docs.join(wanted, "doc").select("doc", "text", "places").mapInArrow(run, "gram long, doc long, at int, start int, bytes binary")
+def _earliest(parts: DataFrame) -> DataFrame:
+    """The first of all equal surroundings of an anchor."""
+    return parts.groupBy("gram", "around").agg(F.min(F.struct("doc", "start", "at", "bytes")).alias("first"))
 
 
 def _compared(parts: DataFrame, length: int) -> DataFrame:
@@ -223,10 +265,10 @@ def _compared_crowds(parts: DataFrame, length: int, crowd: int) -> DataFrame:
     width, found = GRAM, []
     while True:
         more = (length - width + 1) // 2
-        parts = staged(_lengthened(parts, width, more, length).withColumn("around", F.xxhash64("bytes", F.col("at") - F.col("start"))), "longer")
+        parts = staged(_told_apart(_lengthened(parts, width, more, length)), "longer")
         width += more
         group = ["gram", "around"]
-        earliest = staged(parts.groupBy(*group).agg(F.min(F.struct("doc", "start", "at", "bytes")).alias("first")), "earliest")
+        earliest = staged(_earliest(parts), "earliest")
         # Ends are stored, so the bytes stay out of this join.
         copies = parts.select(*group, "doc", "start", "end").join(
             earliest.select(*group, F.struct("first.doc", "first.start").alias("first")), group)
@@ -256,8 +298,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = places.where("not copy")
     crowded = _crowded(places, crowd)
     compared = _compared(_surroundings(texts, places.join(crowded, "gram", "left_anti"), length), length)
-    if not crowded.isEmpty():
-        crowds = _surroundings(texts, places.join(crowded, "gram", "left_semi"), length)
+    # One anchor at most for every ``crowd`` places, so they fit the driver.
+    grams = [row.gram for row in crowded.collect()]
+    if grams:
+        crowds = _crowd_surroundings(texts, grams, length)
         compared = compared.unionByName(_compared_crowds(crowds, length, crowd))
     covers = copies.unionByName(compared).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("covers"))
 

@@ -1,9 +1,11 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from courselake.llm.anchors import find_anchors
+from courselake.llm import repeats
+from courselake.llm.anchors import find_anchors, texts_holding
 from courselake.llm.common import read_table
 from courselake.llm.repeats import common_prefix_intervals, remove_repeats
+from tests.test_plans_shape import plan_text
 
 
 def plain(texts, length=100):
@@ -70,9 +72,39 @@ def test_crowded_anchors_lose_no_passage(spark):
         assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in remove_repeats(docs, crowd=crowd).collect()} == plain(texts)
 
 
+def test_crowded_anchors_are_cut_without_shuffling_the_texts(spark, monkeypatch):
+    rng = np.random.default_rng(14)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    line = letters(90)
+    texts = {i: letters(50) + line + letters(50) for i in range(40)}
+    texts |= {60 + i: texts[i] for i in range(5)}
+    plans, staged = [], repeats.staged
+
+    def noted(df, name):
+        plans.append((name, plan_text(df, "simple")))
+        return staged(df, name)
+
+    monkeypatch.setattr(repeats, "staged", noted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: (bytes(r.kept), len(r.removed)) for r in remove_repeats(docs, crowd=20).collect()} == plain(texts)
+    longer = [plan for name, plan in plans if name == "longer"]
+    assert longer and "Join" not in longer[0]
+
+
 def test_anchors_do_not_depend_on_blocks():
     rng = np.random.default_rng(13)
     data = np.concatenate([rng.integers(0, 4, 3000), np.zeros(500, int), np.tile(rng.integers(0, 9, 40), 20)]).astype(np.uint8)
     whole = set(zip(*(c.tolist() for c in find_anchors(data, 100))))
     for block in (1, 70, 1000):
         assert set(zip(*(c.tolist() for c in find_anchors(data, 100, block)))) == whole
+
+
+def test_texts_that_hold_an_anchor():
+    rng = np.random.default_rng(15)
+    texts = [rng.integers(0, 4, int(n)).astype(np.uint8) for n in [0, 5, *rng.integers(0, 9000, 60), 0]]
+    texts[20][40:240] = texts[50][-200:] = texts[9][:200] = rng.integers(0, 4, 200)
+    grams = [set(find_anchors(t, 100)[1].tolist()) for t in texts]
+    shared = grams[20] & grams[50] & grams[9]
+    found = texts_holding(np.concatenate(texts), np.cumsum([len(t) for t in texts]), np.array(sorted(shared)))
+    assert shared and found.tolist() == [9, 20, 50]
+    assert not len(texts_holding(np.zeros(0, np.uint8), np.zeros(0, int), np.array([1])))
