@@ -1,7 +1,8 @@
 """Removes passages that occur earlier in the corpus, byte for byte, from a length on.
 
 Any two equal passages contain the same content-defined anchor, so anchors bring all places together
-that can be equal. Places with equal surroundings collapse into the earliest; the surroundings that
+that can be equal. Places with equal surroundings collapse into the earliest. Surroundings that
+differ are cut to what they share with another place, and collapse once more; those that still
 differ are concatenated, and a Burrows-Wheeler transform of them is expanded breadth first: common
 prefixes are derived by increasing length through backward extension, and the expansion stops at the
 minimum length. Passages in one interval are then equal, and all but the earliest are removed.
@@ -116,6 +117,58 @@ def repeated_in(texts: list[bytes], docs: np.ndarray, offsets: np.ndarray, lengt
     return docs[text[first]], hit[first] + shift, hit[last] + shift + length
 
 
+def _shared(group: np.ndarray, data: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """How many bytes from each place on, up to ``size``, another place of its group has too.
+
+    Places are sorted by these bytes, so each lies next to the one that it shares most with.
+    """
+    rows = np.concatenate([group.astype(">u4").view(np.uint8).reshape(-1, 4),
+                           np.lib.stride_tricks.sliding_window_view(data, size)[places]], axis=1)
+    order = np.argsort(rows.view(f"S{size + 4}").ravel())
+    rows = rows[order]
+    parted = np.column_stack([rows[1:] != rows[:-1], np.ones(len(rows) - 1, bool)])
+    common = np.maximum(parted.argmax(1) - 4, 0)
+    most = np.empty(len(order), np.int64)
+    most[order] = np.maximum(np.append(common, 0), np.append(0, common))
+    return most
+
+
+def repeated_around(gram: np.ndarray, docs: np.ndarray, at: np.ndarray, start: np.ndarray, texts: list[bytes],
+                    length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start, end) of the stretches around anchors whose every ``length`` bytes start earlier around the same anchor.
+
+    Text i begins at ``start[i]`` of its document and holds the anchor ``gram[i]`` at ``at[i]``; equal anchors come together.
+    Equal passages lie alike around their anchor. So bytes that no other place has there are in none of them and are cut off,
+    and only stretches that still differ are transformed.
+    """
+    sizes = np.array([len(t) for t in texts])
+    begins = length + np.cumsum(sizes) - sizes
+    joined = b"".join([bytes(length), *texts, bytes(2 * length)])
+    data = np.frombuffer(joined, np.uint8)
+    group = np.cumsum(np.append(True, gram[1:] != gram[:-1]))
+    middle = begins + at - start
+    # Texts border on each other in ``data``, so what they share may seem longer than they are.
+    before = np.minimum(_shared(group, data[::-1], len(data) - middle, length - GRAM), middle - begins)
+    after = np.minimum(_shared(group, data, middle, length), begins + sizes - middle)
+    first, last = middle - before, middle + after
+    earliest, copies, others = {}, [], []
+    order = np.lexsort((at, docs))
+    for i in order[(last - first)[order] >= length].tolist():
+        k = earliest.setdefault((group[i], before[i], joined[first[i]:last[i]]), i)
+        if k == i:
+            others.append(i)
+        elif docs[k] != docs[i] or at[k] != at[i]:
+            copies.append(i)
+    copies, others = np.array(copies, np.int64), np.array(others, np.int64)
+    others = others[np.bincount(group[others])[group[others]] > 1]
+    found = docs[copies], (at - before)[copies], (at + after)[copies]
+    if not len(others):
+        return found
+    differing = repeated_in([joined[a:b] for a, b in zip(first[others].tolist(), last[others].tolist())],
+                            docs[others], (at - before)[others], length)
+    return tuple(np.concatenate(pair) for pair in zip(found, differing))
+
+
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +273,8 @@ def _earliest(parts: DataFrame) -> DataFrame:
 def _compared(parts: DataFrame, length: int) -> DataFrame:
     """Repeated stretches among the surroundings; one transform takes whole anchors until it is full."""
     def found(held: list[tuple]) -> pa.RecordBatch:
-        result = repeated_in([h[3] for h in held], np.array([h[1] for h in held]), np.array([h[2] for h in held], np.int64), length)
+        *numbers, texts = zip(*held)
+        result = repeated_around(*(np.array(n, np.int64) for n in numbers), texts, length)
         return pa.RecordBatch.from_arrays([pa.array(result[0]), *(pa.array(r.astype(np.int32)) for r in result[1:])], ["doc", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,11 +285,11 @@ def _compared(parts: DataFrame, length: int) -> DataFrame:
                     yield found(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[-1])
         if held:
             yield found(held)
 
-    return parts.select("gram", "doc", "start", "bytes").repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "doc long, start int, end int")
+    return parts.select("gram", "doc", "at", "start", "bytes").repartition("gram").sortWithinPartitions("gram").mapInArrow(run, "doc long, start int, end int")
 
 
 def _crowded(parts: DataFrame, crowd: int) -> DataFrame:

@@ -91,6 +91,29 @@ def test_crowded_anchors_are_cut_without_shuffling_the_texts(spark, monkeypatch)
     assert longer and "Join" not in longer[0]
 
 
+def test_only_what_places_share_is_transformed(monkeypatch):
+    rng = np.random.default_rng(16)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh"), n))
+    texts = {i: letters(400) for i in range(40)}
+    # Copies with one or two changes, some parts of them, and texts that share less than a passage.
+    texts |= {100 + i: texts[i][:150] + "#" + texts[i][150:] for i in range(40)}
+    texts |= {200 + i: texts[i][:170] + "##" + texts[i][175:290] + "\0" for i in range(0, 40, 4)}
+    texts |= {300 + i: letters(60) + texts[i][200:290] + letters(60) for i in range(40)} | {400: "ab" * 200, 401: "\0" * 300}
+    places = []
+    for doc, text in texts.items():
+        at, gram, _ = find_anchors(np.frombuffer(text.encode(), np.uint8), 100)
+        places += [(g, doc, a, max(a - 68, 0), text[max(a - 68, 0):a + 100].encode()) for g, a in zip(gram.tolist(), at.tolist())]
+    *numbers, around = zip(*sorted(places))
+    transformed, intervals = [], repeats.common_prefix_intervals
+    monkeypatch.setattr(repeats, "common_prefix_intervals", lambda data, length: transformed.append(len(data)) or intervals(data, length))
+    gone = {doc: np.zeros(len(text), bool) for doc, text in texts.items()}
+    for doc, start, end in zip(*repeats.repeated_around(*(np.array(n) for n in numbers), around, 100)):
+        gone[doc][start:end] = True
+    left = {doc: bytes(np.frombuffer(text.encode(), np.uint8)[~gone[doc]]) for doc, text in texts.items()}
+    assert left == {doc: kept for doc, (kept, _) in plain(texts).items()}
+    assert 0 < sum(transformed) < sum(map(len, around)) / 3
+
+
 def test_anchors_do_not_depend_on_blocks():
     rng = np.random.default_rng(13)
     data = np.concatenate([rng.integers(0, 4, 3000), np.zeros(500, int), np.tile(rng.integers(0, 9, 40), 20)]).astype(np.uint8)
